@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.operators import balances, reports
-from strongroom.plans.common import Landing, fresh_warehouse
+from strongroom.operators import activity, balances, deliveries, reports, sketches
+from strongroom.plans.common import SEED, Landing, fresh_warehouse
 
 
 def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -112,3 +112,56 @@ def alerts_by_risk_tier_job(spark: SparkSession, root: str) -> DataFrame:
 def post_balances_job(spark: SparkSession, root: str) -> DataFrame:
     """The feed with the balance after each posting, in sequence order."""
     return balances.post_balances(Landing(spark, root).feed)
+
+
+def hourly_account_velocity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and amounts per account and clock hour."""
+    return activity.hourly_account_velocity(Landing(spark, root).feed)
+
+
+def account_burst_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of at least five transactions without a gap over thirty minutes."""
+    return activity.account_burst_sessions(Landing(spark, root).feed)
+
+
+def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delays per execution day."""
+    return activity.late_arrival_report(Landing(spark, root).feed)
+
+
+def approx_distinct_accounts_by_branch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per branch and month."""
+    land = Landing(spark, root)
+    return sketches.approx_distinct_accounts_by_branch(land.feed, land.branches, land.calendar)
+
+
+def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate amount quantiles per transaction type."""
+    return sketches.approx_amount_quantiles(Landing(spark, root).feed)
+
+
+def heavy_hitter_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts carrying at least one percent of all transactions."""
+    return sketches.heavy_hitter_accounts(Landing(spark, root).feed)
+
+
+def stratified_transaction_sample_job(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable one-percent sample within every branch."""
+    return sketches.stratified_sample(Landing(spark, root).feed, 0.01, seed=SEED)
+
+
+def deduplicate_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction from its earliest copy, flagging disagreeing copies."""
+    return deliveries.deduplicate_deliveries(Landing(spark, root).feed)
+
+
+def dispute_case_matching_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dispute cases attached to their transactions."""
+    land = Landing(spark, root)
+    return deliveries.dispute_case_matching(land.disputes, land.feed)
+
+
+def dispute_rate_by_branch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of disputed and fraudulent transactions per branch."""
+    land = Landing(spark, root)
+    return deliveries.dispute_rate_by_branch(land.feed, land.branches, land.disputes)
