@@ -38,7 +38,7 @@ class Warehouse:
         return f"{self.database}.{_ident(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_ident(name), self.database)
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def is_view(self, name: str) -> bool:
         if not self.exists(name):
