@@ -193,13 +193,28 @@ FROM g WHERE posted_final <> time_final
 """DuckDB statement of the reconciliation."""
 
 
+COPY_ORDER = ["ingested_at", "txn_seq", "account_id", "branch_id", "date_id", "transaction_type", "amount",
+              "execution_timestamp"]
+"""Which copy of a transaction counts as its first: the earliest arrival; copies arriving at the
+same instant are ordered by their remaining columns (NULL first), so the choice is repeatable."""
+
+COPY_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in COPY_ORDER)
+"""The same order as a SQL ORDER BY list."""
+
+
+def first_copy(cols: list[str]) -> F.Column:
+    """Aggregate giving the first copy's ``cols`` as a struct, under ``COPY_ORDER``."""
+    order = [c for c in COPY_ORDER if c in cols]
+    rest = [c for c in cols if c not in order]
+    return F.min(F.struct(*[F.col(c) for c in order + rest]))
+
+
 def earliest_copies(feed: DataFrame) -> DataFrame:
-    """One row per transaction_id: its earliest-arriving copy (copies arriving at the same
-    instant are identical). A partial aggregate, so a hot group of copies never gathers in one
-    task."""
+    """One row per transaction_id: its first copy under ``COPY_ORDER``. A partial aggregate, so
+    a hot group of copies never gathers in one task."""
     cols = [c for c in feed.columns if c != "transaction_id"]
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at"))
-    return feed.groupBy("transaction_id").agg(first.alias("_first")).select("transaction_id", "_first.*")
+    return feed.groupBy("transaction_id").agg(first_copy(cols).alias("_first")).select(
+        "transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def incremental_posting(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -229,7 +244,7 @@ def incremental_posting_sql(cutoff: str) -> str:
 WITH s AS (SELECT * FROM transaction_feed WHERE ingested_at < TIMESTAMP '{cutoff}'),
 b AS (SELECT * FROM transaction_feed WHERE ingested_at >= TIMESTAMP '{cutoff}'
       AND transaction_id NOT IN (SELECT transaction_id FROM s)),
-e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn FROM b) WHERE rn = 1),
+e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY {COPY_ORDER_SQL}) AS rn FROM b) WHERE rn = 1),
 o AS (SELECT account_id, SUM(CASE WHEN transaction_type = 'Deposit' THEN amount ELSE -amount END) AS opening
       FROM s GROUP BY account_id)
 SELECT e.transaction_id, e.account_id, e.txn_seq, e.transaction_type, e.amount, e.ingested_at,

@@ -1,8 +1,8 @@
 """Repeated deliveries and dispute cases.
 
 The feed can deliver one transaction several times: exact replays, later redeliveries, and a
-few copies that disagree. Each operator here reduces copies with partial aggregates (``min_by``,
-``min``/``max``), so even one transaction delivered a huge number of times never gathers in a
+few copies that disagree. Each operator here reduces copies with partial aggregates (``min`` of a
+struct, ``min``/``max``), so even one transaction delivered a huge number of times never gathers in a
 single task.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.balances import earliest_copies
+from strongroom.operators.balances import COPY_ORDER_SQL, earliest_copies, first_copy
 
 FEED_COLUMNS = ["transaction_id", "txn_seq", "account_id", "branch_id", "date_id", "transaction_type", "amount",
                 "execution_timestamp", "ingested_at"]
@@ -25,7 +25,7 @@ def deduplicate_deliveries(feed: DataFrame) -> DataFrame:
     NULL and others not.
     """
     compared = [c for c in feed.columns if c not in ("transaction_id", "ingested_at")]
-    first = F.min_by(F.struct(*[F.col(c) for c in feed.columns if c != "transaction_id"]), F.col("ingested_at"))
+    first = first_copy([c for c in feed.columns if c != "transaction_id"])
     aggs = [first.alias("_first"), F.count(F.lit(1)).alias("n_copies")]
     for c in compared:
         aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
@@ -40,8 +40,8 @@ def deduplicate_deliveries(feed: DataFrame) -> DataFrame:
     ).select(*FEED_COLUMNS, "n_copies", "conflicting")
 
 
-DEDUPLICATE_DELIVERIES_SQL = """
-WITH f AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn,
+DEDUPLICATE_DELIVERIES_SQL = f"""
+WITH f AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY {COPY_ORDER_SQL}) AS rn,
                   COUNT(*) OVER (PARTITION BY transaction_id) AS n_copies FROM transaction_feed),
 d AS (SELECT transaction_id, COUNT(DISTINCT (txn_seq, account_id, branch_id, date_id, transaction_type, amount,
                                              execution_timestamp)) AS n_versions
@@ -73,8 +73,8 @@ def dispute_case_matching(cases: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-DISPUTE_CASE_MATCHING_SQL = """
-WITH e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn
+DISPUTE_CASE_MATCHING_SQL = f"""
+WITH e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY {COPY_ORDER_SQL}) AS rn
                           FROM transaction_feed) WHERE rn = 1)
 SELECT c.case_id, c.transaction_id, e.transaction_id IS NOT NULL AS matched, e.account_id AS txn_account_id,
        e.amount, e.transaction_type,
@@ -89,7 +89,7 @@ FROM dispute_cases c LEFT JOIN e ON c.transaction_id = e.transaction_id
 def dispute_rate_by_branch(feed: DataFrame, branches: DataFrame, cases: DataFrame) -> DataFrame:
     """Per branch with transactions: distinct transactions (placed at the branch of their
     earliest copy), how many are disputed, how many confirmed as fraud, and the two rates."""
-    txn = earliest_copies(feed.select("transaction_id", "branch_id", "ingested_at"))
+    txn = earliest_copies(feed).select("transaction_id", "branch_id")
     flags = cases.groupBy("transaction_id").agg(
         F.lit(1).alias("disputed"), F.max(F.when(F.col("outcome") == "fraud", 1).otherwise(0)).alias("fraud")
     )
@@ -104,9 +104,9 @@ def dispute_rate_by_branch(feed: DataFrame, branches: DataFrame, cases: DataFram
     )
 
 
-DISPUTE_RATE_BY_BRANCH_SQL = """
+DISPUTE_RATE_BY_BRANCH_SQL = f"""
 WITH e AS (SELECT * FROM (SELECT transaction_id, branch_id,
-                                 ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn
+                                 ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY {COPY_ORDER_SQL}) AS rn
                           FROM transaction_feed) WHERE rn = 1),
 k AS (SELECT transaction_id, MAX(CASE WHEN outcome = 'fraud' THEN 1 ELSE 0 END) AS fraud
       FROM dispute_cases GROUP BY transaction_id),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongroom.operators.balances import running_sum
+from strongroom.operators.balances import earliest_copies, running_sum
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
 from strongroom.schemas import MONEY, SUM_MONEY
@@ -164,10 +164,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
     days = calendar.select("date_id").withColumn("_d", F.lit(True))
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        cols = [c for c in batch.columns if c != "transaction_id"]
-        first = batch.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-            F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_f")
-        ).select("transaction_id", "_f.*")
+        first = earliest_copies(batch.where(F.col("transaction_id").isNotNull()))
         seen = store.read("fact", FACT_SCHEMA, before=epoch).select("transaction_id").unionByName(
             store.read("quarantine", QUARANTINE_SCHEMA, before=epoch).select("transaction_id"))
         fresh = first.join(seen, "transaction_id", "left_anti")
