@@ -25,11 +25,12 @@ _LAST_HOUR = "9999-12-31 23:00:00"
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str,
-                bucket: Column) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``, one step per row.
+                bucket: Column, peers: bool = False) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``, one step per row, or
+    with ``peers`` one step per distinct ``order`` value (rows that tie share a total).
 
-    ``bucket`` must never be NULL and must not decrease along ``order`` within a key. NULL keys
-    form a group of their own.
+    ``bucket`` must never be NULL, must not decrease along ``order`` within a key, and must be
+    equal for rows that tie. NULL keys form a group of their own.
     """
     parts = []
     for k in keys:
@@ -41,9 +42,8 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str,
     offsets = totals.select(
         *part_cols, "_bucket", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off")
     )
-    within = Window.partitionBy(*part_cols, "_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    ordered = Window.partitionBy(*part_cols, "_bucket").orderBy(*order)
+    within = (ordered.rangeBetween if peers else ordered.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
     inner = b.withColumn("_in", F.sum(value).over(within))
     joined = inner.join(offsets, [*part_cols, "_bucket"])
     return joined.withColumn(out, (F.col("_off") + F.col("_in")).cast(SUM_MONEY)).drop(
@@ -92,21 +92,16 @@ def rolling_balances(fact: DataFrame, accounts: DataFrame, customers: DataFrame)
     """The running signed total per account in execution-time order; rows with equal timestamps
     are peers and share one total, and NULL timestamps sort last, showing the full total.
 
-    Rows are summed per (account, timestamp) first, which folds every tie (midnight postings,
-    hourly settlement batches) into one row; the running sum runs over those, bucketed by hour,
-    and the totals are joined back to the rows.
+    Each account is split into clock hours (ties always share an hour): hour totals are carried
+    forward per account, and a peer-aware window runs within each account-hour, so the largest
+    unit of work is one hour of one account.
     """
-    kept = owned_rows(fact, accounts, customers)
-    per_ts = kept.groupBy("account_id", "execution_timestamp").agg(F.sum(signed_amount()).alias("_v"))
+    kept = owned_rows(fact, accounts, customers).withColumn("_v", signed_amount())
     bucket = F.coalesce(hour_start("execution_timestamp"), F.lit(_LAST_HOUR).cast("timestamp_ntz"))
-    run = running_sum(per_ts, ["account_id"], [F.col("execution_timestamp").asc_nulls_last()], "_v",
-                      "calculated_rolling_balance", bucket).select(
-        F.col("account_id").alias("_acct"), F.col("execution_timestamp").alias("_ts"), "calculated_rolling_balance"
-    )
-    joined = kept.join(run, (kept["account_id"] == run["_acct"])
-                       & kept["execution_timestamp"].eqNullSafe(run["_ts"]))
-    return joined.select("account_id", "full_name", "execution_timestamp", "transaction_type", "amount",
-                         "calculated_rolling_balance")
+    run = running_sum(kept, ["account_id"], [F.col("execution_timestamp").asc_nulls_last()], "_v",
+                      "calculated_rolling_balance", bucket, peers=True)
+    return run.select("account_id", "full_name", "execution_timestamp", "transaction_type", "amount",
+                      "calculated_rolling_balance")
 
 
 ROLLING_BALANCES_SQL = """

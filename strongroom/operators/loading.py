@@ -179,24 +179,34 @@ def quarantine_load(batches: dict[str, DataFrame], calendar: DataFrame, wh: Ware
             ) for n in judged
         ]),
     }
+    stats = reduce(DataFrame.unionByName, [
+        judged[n].agg(F.count(F.lit(1)).alias("n"), F.sum((F.size("reasons") == 0).cast("long")).alias("good"))
+        .select(F.lit(n).alias("table"), "n", F.coalesce("good", F.lit(0)).alias("good")) for n in judged
+    ] + [feed_in.agg(F.count(F.lit(1)).alias("n")).select(F.lit("_feed_in").alias("table"), "n",
+                                                           F.lit(0).cast("long").alias("good")),
+         calendar.agg(F.count(F.lit(1)).alias("n")).select(F.lit("dim_date").alias("table"), "n",
+                                                            F.col("n").alias("good"))])
+    counted = {r["table"]: (int(r["n"]), int(r["good"])) for r in stats.collect()}
+    expected = {TARGET_OF[n]: counted[n][1] for n in judged}
+    expected["dim_date"] = counted["dim_date"][0]
+    expected[QUARANTINE] = sum(counted[n][0] - counted[n][1] for n in judged)
+
     done = _committed(wh, load_id)
     wanted = tables or tuple(outputs)
     for name in ("dim_branches", "dim_customers", "dim_accounts", "dim_date", "fact_transactions", QUARANTINE):
         if name not in wanted:
             continue
-        if name in done and wh.exists(name) and wh.count(name) == done[name]:
+        if done.get(name) == expected[name] and wh.exists(name) and wh.count(name) == expected[name]:
             continue
         wh.overwrite(outputs[name], name)
-        _commit(wh, load_id, name, wh.count(name))
+        _commit(wh, load_id, name, expected[name])
 
-    sizes = {n: df.count() for n, df in inputs.items()}
-    loaded = {n: good[n].count() for n in good}
     report = []
     for source in ("dim_branches", "dim_customers", "dim_accounts", "transaction_feed"):
-        n_in = feed_in.count() if source == "transaction_feed" else sizes[source]
-        n_collapsed = n_in - sizes[source]
-        report.append((TARGET_OF[source], n_in, n_collapsed, loaded[source], sizes[source] - loaded[source]))
-    n_days = calendar.count()
+        n_after, n_good = counted[source]
+        n_in = counted["_feed_in"][0] if source == "transaction_feed" else n_after
+        report.append((TARGET_OF[source], n_in, n_in - n_after, n_good, n_after - n_good))
+    n_days = counted["dim_date"][0]
     report.insert(3, ("dim_date", n_days, 0, n_days, 0))
     return spark.createDataFrame(
         report, "table_name string, rows_in long, rows_collapsed long, rows_loaded long, rows_quarantined long"
