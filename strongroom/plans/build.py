@@ -120,3 +120,16 @@ SELECT transaction_id, txn_seq,
 FROM transaction_feed
 """
 
+
+
+CALENDAR_DIMENSION_SQL = """
+WITH b AS (SELECT LEAST(DATE '2024-01-01', MIN(CAST(execution_timestamp AS DATE))) AS lo,
+                  GREATEST(DATE '2026-12-31', MAX(CAST(execution_timestamp AS DATE))) AS hi FROM transaction_feed),
+d AS (SELECT CAST(t.d AS DATE) AS full_date FROM b, range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(month(full_date) AS INTEGER) AS month, strftime(full_date, '%B') AS month_name,
+       strftime(full_date, '%A') AS day_of_week, dayofweek(full_date) IN (0, 6) AS is_weekend
+FROM d
+"""
+"""DuckDB statement of the calendar widened to the feed's execution dates."""

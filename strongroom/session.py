@@ -17,9 +17,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 """Settings the jobs are written for: adaptive execution re-plans joins by measured size and
-splits skewed join partitions (the settlement account holds a large share of the ledger)."""
+splits skewed join partitions (the settlement account holds a large share of the ledger);
+stream state lives in RocksDB, so keyed state can outgrow executor memory."""
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "strongroom",

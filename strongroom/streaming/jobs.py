@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongroom.operators.balances import earliest_copies, running_sum
+from strongroom.operators.balances import first_copy, running_sum
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
 from strongroom.schemas import MONEY, SUM_MONEY
@@ -158,16 +158,23 @@ QUARANTINE_SCHEMA = T.StructType([
 def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, branches: DataFrame,
                   calendar: DataFrame, store: EpochStore, checkpoint_dir: str) -> None:
     """Append the first copy of every transaction to the fact when it passes the load rules,
-    else to quarantine; later copies of a transaction already seen are dropped."""
+    else to quarantine; later copies of a transaction already seen are dropped.
+
+    Each transaction's first copy is kept in stream state (a keyed aggregate), so a micro-batch
+    only touches the transactions it delivers. A transaction is new in a batch when its first
+    copy arrived after everything earlier batches held; that arrival mark is stored per epoch.
+    """
     acct = accounts.select("account_id").distinct().withColumn("_a", F.lit(True))
     branch = branches.select("branch_id").distinct().withColumn("_b", F.lit(True))
     days = calendar.select("date_id").withColumn("_d", F.lit(True))
+    raw = feed_stream(spark, source_dir).where(F.col("transaction_id").isNotNull())
+    cols = [c for c in raw.columns if c != "transaction_id"]
+    firsts = raw.groupBy("transaction_id").agg(first_copy(cols).alias("_first"))
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        first = earliest_copies(batch.where(F.col("transaction_id").isNotNull()))
-        seen = store.read("fact", FACT_SCHEMA, before=epoch).select("transaction_id").unionByName(
-            store.read("quarantine", QUARANTINE_SCHEMA, before=epoch).select("transaction_id"))
-        fresh = first.join(seen, "transaction_id", "left_anti")
+        updated = batch.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).checkpoint()
+        previous = store.read("marks", MARK_SCHEMA, before=epoch).agg(F.max("mark")).first()[0]
+        fresh = updated if previous is None else updated.where(F.col("ingested_at") > F.lit(previous))
         j = fresh.join(acct, "account_id", "left").join(branch, "branch_id", "left").join(days, "date_id", "left")
         reasons = F.filter(F.array(
             F.when(F.col("transaction_type").isNull(), F.lit("not_null:transaction_type")),
@@ -178,15 +185,19 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
             F.when(F.col("branch_id").isNull() | F.col("_b").isNull(), F.lit("foreign_key:branch_id")),
             F.when(F.col("date_id").isNull() | F.col("_d").isNull(), F.lit("foreign_key:date_id")),
         ), lambda x: x.isNotNull())
-        judged = j.withColumn("reasons", reasons).checkpoint()
+        judged = j.withColumn("reasons", reasons)
         good = judged.where(F.size("reasons") == 0).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
         bad = judged.where(F.size("reasons") > 0).select(
-            "transaction_id", "reasons", F.to_json(F.struct(*[F.col(c) for c in batch.columns])).alias("row_json"))
+            "transaction_id", "reasons",
+            F.to_json(F.struct(*[F.col(c) for c in ["transaction_id", *cols]])).alias("row_json"))
         store.write(good, "fact", epoch)
         store.write(bad, "quarantine", epoch)
+        mark = updated.agg(F.max("ingested_at")).first()[0]
+        marks = [m for m in (previous, mark) if m is not None]
+        store.write(spark.createDataFrame([(max(marks) if marks else None,)], MARK_SCHEMA), "marks", epoch)
 
-    run_available(feed_stream(spark, source_dir), ingest, checkpoint_dir, "ingest")
+    run_available(firsts, ingest, checkpoint_dir, "ingest", output_mode="update")
 
 
 def ingested_fact(store: EpochStore) -> DataFrame:
