@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from strongroom.operators.balances import first_copy, running_sum
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
-from strongroom.schemas import MONEY, SUM_MONEY
+from strongroom.schemas import LANDING_SCHEMAS, MONEY, SUM_MONEY
 from strongroom.streaming.feed import feed_stream, run_available
 from strongroom.streaming.store import EpochStore
 
@@ -204,10 +204,11 @@ def ingested_fact(store: EpochStore) -> DataFrame:
     return store.read("fact", FACT_SCHEMA).drop("epoch")
 
 
-LATE_SCHEMA = T.StructType([
+LATE_ROW_SCHEMA = T.StructType(list(LANDING_SCHEMAS["transaction_feed"].fields) + [
     T.StructField("full_date", T.DateType()), T.StructField("branch_code", T.StringType()),
-    T.StructField("region", T.StringType()), T.StructField("late_rows", T.LongType()),
+    T.StructField("region", T.StringType()),
 ])
+"""Rows set aside because they arrived after their posting day closed, with the day and branch."""
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType())])
 
 
@@ -219,16 +220,15 @@ def late_tolerant_activity_stream(spark: SparkSession, source_dir: str, branches
                                   store: EpochStore, checkpoint_dir: str, lateness_days: int = 3) -> None:
     """Daily branch cash flow where a posting day closes ``lateness_days`` after it ends.
 
-    Rows arriving before the close add to the day; rows arriving later are counted on a side
-    table. Each epoch emits the days its arrivals closed (the watermark is the latest arrival
+    Rows arriving before the close add to the day; rows arriving later are set aside, whole, in a
+    side table. Each epoch emits the days its arrivals closed (the watermark is the latest arrival
     seen), so every day is emitted once, with its final totals.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         rows = branch_day_rows(batch, branches, calendar)
         on_time = F.col("ingested_at") < _close_time(F.col("full_date"), lateness_days)
-        store.write(rows.where(~on_time).groupBy(*ACTIVITY_KEYS).agg(F.count(F.lit(1)).alias("late_rows")),
-                    "late", epoch)
+        store.write(rows.where(~on_time).select(*LATE_ROW_SCHEMA.fieldNames()), "late_rows", epoch)
         store.write(rows.where(on_time).groupBy(*ACTIVITY_KEYS).agg(*cash_flow_aggregates()), "ontime", epoch)
         store.write(batch.agg(F.max("ingested_at").alias("mark")), "marks", epoch)
         previous = store.read("marks", MARK_SCHEMA, before=epoch).agg(F.max("mark")).first()[0]
@@ -273,8 +273,8 @@ def late_tolerant_activity(store: EpochStore) -> DataFrame:
     """Emitted day totals with the count of late rows per day and branch; days with only late
     rows appear with zero totals."""
     emitted = store.read("emitted", ACTIVITY_SCHEMA).drop("epoch")
-    late = store.read("late", LATE_SCHEMA).groupBy(*ACTIVITY_KEYS).agg(
-        F.sum("late_rows").cast("long").alias("late_rows"))
+    late = store.read("late_rows", LATE_ROW_SCHEMA).groupBy(*ACTIVITY_KEYS).agg(
+        F.count(F.lit(1)).alias("late_rows"))
     zero = F.lit(0).cast(SUM_MONEY)
     joined = emitted.join(late, ACTIVITY_KEYS, "full")
     return joined.select(
