@@ -165,3 +165,9 @@ def dispute_rate_by_branch_job(spark: SparkSession, root: str) -> DataFrame:
     """Shares of disputed and fraudulent transactions per branch."""
     land = Landing(spark, root)
     return deliveries.dispute_rate_by_branch(land.feed, land.branches, land.disputes)
+
+
+def branch_cash_position_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running cash position per branch and posting day."""
+    land = Landing(spark, root)
+    return reports.branch_cash_position(land.feed, land.branches, land.calendar)
