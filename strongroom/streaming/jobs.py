@@ -105,12 +105,13 @@ FLAG_SCHEMA = T.StructType([
 def anomaly_flag_stream(spark: SparkSession, source_dir: str, store: EpochStore, checkpoint_dir: str,
                         factor: int = 3) -> None:
     """Flag rows whose amount is above ``factor`` times their account's mean over every row
-    arrived up to the same instant (peers included); earlier flags never change."""
+    arrived up to the same instant (peers included); earlier flags never change. Each epoch
+    stores the running count and total of every account, built from the previous epoch's."""
 
     def flag(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(F.col("account_id").isNotNull())
-        before = store.read("totals", TOTALS_SCHEMA, before=epoch).groupBy("_acct_null", "_acct").agg(
-            F.sum("n").alias("n0"), F.sum("total").alias("t0"))
+        before = store.read_epoch("totals", TOTALS_SCHEMA, epoch - 1).select(
+            "_acct", F.col("n").alias("n0"), F.col("total").alias("t0"))
         per_instant = rows.groupBy("account_id", "ingested_at").agg(
             F.count(F.lit(1)).alias("_k"), F.sum("amount").cast(SUM_MONEY).alias("_s"))
         counted = running_sum(per_instant, ["account_id"], [F.col("ingested_at")], "_k", "_kr",
@@ -131,10 +132,12 @@ def anomaly_flag_stream(spark: SparkSession, source_dir: str, store: EpochStore,
         ).select("transaction_id", "account_id", "amount", "ingested_at", "n_so_far",
                  (F.col("t_so_far").cast("double") / F.col("n_so_far")).alias("mean_so_far"))
         store.write(flagged, "flags", epoch)
-        totals = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"),
-                                                 F.sum("amount").cast(SUM_MONEY).alias("total"))
-        store.write(totals.select(F.lit(False).alias("_acct_null"), F.col("account_id").alias("_acct"), "n", "total"),
-                    "totals", epoch)
+        arrived = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")).select(
+            F.col("account_id").alias("_acct"), "n", "total")
+        running = before.select("_acct", F.col("n0").alias("n"), F.col("t0").alias("total")).unionByName(arrived)
+        totals = running.groupBy("_acct").agg(F.sum("n").cast("long").alias("n"),
+                                              F.sum("total").cast(SUM_MONEY).alias("total"))
+        store.write(totals.select(F.lit(False).alias("_acct_null"), "_acct", "n", "total"), "totals", epoch)
 
     run_available(feed_stream(spark, source_dir), flag, checkpoint_dir, "anomaly_flags")
 
@@ -173,7 +176,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
 
     def ingest(batch: DataFrame, epoch: int) -> None:
         updated = batch.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).checkpoint()
-        previous = store.read("marks", MARK_SCHEMA, before=epoch).agg(F.max("mark")).first()[0]
+        previous = store.read_epoch("marks", MARK_SCHEMA, epoch - 1).agg(F.max("mark")).first()[0]
         fresh = updated if previous is None else updated.where(F.col("ingested_at") > F.lit(previous))
         j = fresh.join(acct, "account_id", "left").join(branch, "branch_id", "left").join(days, "date_id", "left")
         reasons = F.filter(F.array(
@@ -229,28 +232,33 @@ def late_tolerant_activity_stream(spark: SparkSession, source_dir: str, branches
         rows = branch_day_rows(batch, branches, calendar)
         on_time = F.col("ingested_at") < _close_time(F.col("full_date"), lateness_days)
         store.write(rows.where(~on_time).select(*LATE_ROW_SCHEMA.fieldNames()), "late_rows", epoch)
-        store.write(rows.where(on_time).groupBy(*ACTIVITY_KEYS).agg(*cash_flow_aggregates()), "ontime", epoch)
-        store.write(batch.agg(F.max("ingested_at").alias("mark")), "marks", epoch)
-        previous = store.read("marks", MARK_SCHEMA, before=epoch).agg(F.max("mark")).first()[0]
-        current = store.read("marks", MARK_SCHEMA, before=epoch + 1).agg(F.max("mark")).first()[0]
-        emit_closed_days(store, epoch, previous, current, lateness_days)
+        arrived = rows.where(on_time).groupBy(*ACTIVITY_KEYS).agg(*cash_flow_aggregates())
+        totals = _add_totals(store.read_epoch("ontime", ACTIVITY_SCHEMA, epoch - 1), arrived)
+        store.write(totals, "ontime", epoch)
+        previous = store.read_epoch("marks", MARK_SCHEMA, epoch - 1).agg(F.max("mark")).first()[0]
+        latest = batch.agg(F.max("ingested_at")).first()[0]
+        current = max(m for m in (previous, latest) if m is not None) if (previous or latest) else None
+        store.write(spark.createDataFrame([(current,)], MARK_SCHEMA), "marks", epoch)
+        emit_closed_days(store, store.read_epoch("ontime", ACTIVITY_SCHEMA, epoch), epoch, previous, current,
+                         lateness_days)
 
     run_available(feed_stream(spark, source_dir), process, checkpoint_dir, "late_tolerant_activity")
 
 
-def _ontime_totals(store: EpochStore) -> DataFrame:
-    parts = store.read("ontime", ACTIVITY_SCHEMA)
-    return parts.groupBy(*ACTIVITY_KEYS).agg(
+def _add_totals(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Day-and-branch totals: the previous epoch's plus what arrived on time in this one."""
+    both = before.select(*ACTIVITY_SCHEMA.fieldNames()).unionByName(arrived.select(*ACTIVITY_SCHEMA.fieldNames()))
+    return both.groupBy(*ACTIVITY_KEYS).agg(
         F.sum("total_transactions").cast("long").alias("total_transactions"),
         *[F.sum(c).cast(SUM_MONEY).alias(c) for c in ACTIVITY_VALUES[1:]],
     )
 
 
-def emit_closed_days(store: EpochStore, epoch: int, previous, current, lateness_days: int) -> None:
+def emit_closed_days(store: EpochStore, totals: DataFrame, epoch: int, previous, current,
+                     lateness_days: int) -> None:
     """Emit the days whose close falls after ``previous`` and at or before ``current`` (all days
     still open when ``current`` is None, as at the end of the input)."""
     closes = _close_time(F.col("full_date"), lateness_days)
-    totals = _ontime_totals(store)
     cond = F.lit(True)
     if previous is not None:
         cond = cond & (closes > F.lit(previous))
@@ -265,8 +273,13 @@ FINAL_EPOCH = 1 << 40
 
 def finish_late_tolerant(store: EpochStore, lateness_days: int = 3) -> None:
     """Close every remaining day at the end of the input."""
-    previous = store.read("marks", MARK_SCHEMA).where(F.col("epoch") < FINAL_EPOCH).agg(F.max("mark")).first()[0]
-    emit_closed_days(store, FINAL_EPOCH, previous, None, lateness_days)
+    marks = store.read("marks", MARK_SCHEMA).where(F.col("epoch") < FINAL_EPOCH)
+    last = marks.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return
+    previous = store.read_epoch("marks", MARK_SCHEMA, last).first()["mark"]
+    emit_closed_days(store, store.read_epoch("ontime", ACTIVITY_SCHEMA, last), FINAL_EPOCH, previous, None,
+                     lateness_days)
 
 
 def late_tolerant_activity(store: EpochStore) -> DataFrame:

@@ -12,7 +12,9 @@ class EpochStore:
     """Tables written one epoch folder at a time under ``root/<name>/epoch=<n>``.
 
     Writing an epoch replaces that epoch's folder only, so a replayed micro-batch is idempotent;
-    reading unions every epoch (or those before a given one), with ``epoch`` as a column.
+    reading unions every epoch (or those before a given one), with ``epoch`` as a column. Running
+    state is kept as one snapshot per epoch, each built from the one before, so a micro-batch reads
+    a single earlier epoch however long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -25,6 +27,15 @@ class EpochStore:
     def write(self, df: DataFrame, name: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={int(epoch)}")
 
+    def read_epoch(self, name: str, schema: T.StructType, epoch: int) -> DataFrame:
+        """Rows one epoch stored (empty when it stored none), without the ``epoch`` column."""
+        if epoch < 0:
+            return self.spark.createDataFrame([], schema)
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path(name)}/epoch={int(epoch)}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Rows of every stored epoch (``before``: only earlier epochs), with their ``epoch``."""
         full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType(), True)])
