@@ -70,3 +70,16 @@ def test_inject_pattern_replaces_in_place(spark):
     hit = out.where(F.col("account_id") == 99).collect()
     assert out.count() == 1000 and sorted(r.txn_seq for r in hit) == [500, 1000]
     assert all(r.amount == Decimal("0.02") and r.branch_id == 3 for r in hit)
+
+
+def test_seeded_warehouse_is_the_same_at_any_partitioning(spark):
+    a, b = fresh_warehouse(spark, "test_seed_a"), fresh_warehouse(spark, "test_seed_b")
+    seed_synthetic_warehouse(spark, a, n_transactions=1500, every=100)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        seed_synthetic_warehouse(spark, b, n_transactions=1500, every=100)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    for t in ("dim_branches", "dim_customers", "dim_accounts", "fact_transactions"):
+        assert sorted(map(tuple, a.table(t).collect())) == sorted(map(tuple, b.table(t).collect())), t

@@ -127,3 +127,20 @@ def test_onboarding_rejects_clashes_and_keys_in_order(spark):
     got = sorted((r.signup_row, r.customer_id, r.account_id) for r in out.collect())
     assert got == [(10, 4, 4), (12, 5, 5), (16, 3, 3)]
     assert rejected.count() == 4
+
+
+def test_stopped_load_rerun_equals_one_uninterrupted_load(spark):
+    dims = accounts(spark, [(1, 1, "Checking", True, dt.date(2024, 1, 1)), (2, 9, "Savings", True, dt.date(2024, 1, 1))])
+    facts = feed(spark, [{"account_id": 1}, {"account_id": 2}, {"account_id": 1, "amount": 3}])
+    batches = {"dim_branches": branches(spark), "dim_customers": customers(spark), "dim_accounts": dims,
+               "transaction_feed": facts}
+    targets = ("dim_branches", "dim_customers", "dim_accounts", "dim_date", "fact_transactions", "quarantine")
+    resumed, once = fresh_warehouse(spark, "test_resume"), fresh_warehouse(spark, "test_once")
+    loading.quarantine_load(batches, default_calendar(spark), resumed, "load-7", tables=targets[:2])
+    assert not resumed.exists("fact_transactions")
+    loading.quarantine_load(batches, default_calendar(spark), resumed, "load-7")
+    loading.quarantine_load(batches, default_calendar(spark), resumed, "load-7")
+    loading.quarantine_load(batches, default_calendar(spark), once, "load-7")
+    for t in targets:
+        assert sorted(map(tuple, resumed.table(t).collect())) == sorted(map(tuple, once.table(t).collect())), t
+    assert resumed.count("fact_transactions") == 2 and resumed.count("quarantine") == 2
