@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def hour_start(ts: str | Column) -> Column:
     """Start of the clock hour holding ``ts``; keeps the timestamp without a zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_trunc("hour", ts).cast("timestamp_ntz")
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp literal without a zone: the same wall-clock time whatever the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strongroom.functions.dates import wall_clock
 from strongroom.operators.balances import first_copy, running_sum
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
@@ -177,7 +178,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
     def ingest(batch: DataFrame, epoch: int) -> None:
         updated = batch.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).checkpoint()
         previous = store.read_epoch("marks", MARK_SCHEMA, epoch - 1).agg(F.max("mark")).first()[0]
-        fresh = updated if previous is None else updated.where(F.col("ingested_at") > F.lit(previous))
+        fresh = updated if previous is None else updated.where(F.col("ingested_at") > wall_clock(previous))
         j = fresh.join(acct, "account_id", "left").join(branch, "branch_id", "left").join(days, "date_id", "left")
         reasons = F.filter(F.array(
             F.when(F.col("transaction_type").isNull(), F.lit("not_null:transaction_type")),
@@ -261,9 +262,9 @@ def emit_closed_days(store: EpochStore, totals: DataFrame, epoch: int, previous,
     closes = _close_time(F.col("full_date"), lateness_days)
     cond = F.lit(True)
     if previous is not None:
-        cond = cond & (closes > F.lit(previous))
+        cond = cond & (closes > wall_clock(previous))
     if current is not None:
-        cond = cond & (closes <= F.lit(current))
+        cond = cond & (closes <= wall_clock(current))
     store.write(totals.where(cond), "emitted", epoch)
 
 
