@@ -15,9 +15,10 @@ def date_key(d: str | Column) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
-    """Start of the clock hour holding ``ts``; keeps the timestamp without a zone."""
+    """Start of the clock hour holding ``ts``, built from its fields so that no session zone (and
+    no daylight-saving gap) is involved."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def wall_clock(value: dt.datetime) -> Column:

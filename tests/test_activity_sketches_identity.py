@@ -145,3 +145,21 @@ def test_components_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(1, n)] + [(i + 1, i) for i in range(1, n)]
     comps = identity.connected_components(nodes, spark.createDataFrame(edges, "src long, dst long"))
     assert {r.component for r in comps.collect()} == {1}
+
+
+def test_time_buckets_do_not_depend_on_the_session_zone(spark):
+    rows = [{"execution_timestamp": dt.datetime(2024, 3, 10, 1, 40) + dt.timedelta(minutes=17 * i),
+             "ingested_at": dt.datetime(2024, 3, 10, 2, 0) + dt.timedelta(minutes=17 * i), "amount": i % 3 + 1}
+            for i in range(40)]
+    df = feed(spark, rows)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append((sorted(tuple(r) for r in activity.hourly_account_velocity(df).collect()),
+                            sorted(tuple(r) for r in activity.account_burst_sessions(df).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]
+    assert {r[1] for r in results[0][0]} >= {dt.datetime(2024, 3, 10, 2)}
