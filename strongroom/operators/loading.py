@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strongroom.operators import quality
 from strongroom.operators.balances import post_balances
 from strongroom.schemas import MONEY, RULES, WAREHOUSE_SCHEMAS, TableRules
+from strongroom.session import staged
 from strongroom.sources.warehouse import Warehouse
 
 FACT_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_transactions"].fields]
@@ -150,7 +151,7 @@ def quarantine_load(batches: dict[str, DataFrame], calendar: DataFrame, wh: Ware
     """
     spark = wh.spark
     feed_in = batches["transaction_feed"]
-    collapsed_feed = collapse_redeliveries(feed_in).checkpoint()
+    collapsed_feed = staged(collapse_redeliveries(feed_in), "load-collapsed")
     judged: dict[str, DataFrame] = {}
     good: dict[str, DataFrame] = {}
     inputs = {"dim_branches": batches["dim_branches"], "dim_customers": batches["dim_customers"],
@@ -161,7 +162,7 @@ def quarantine_load(batches: dict[str, DataFrame], calendar: DataFrame, wh: Ware
             parents = {"customer_id": good["dim_customers"]}
         elif name == "transaction_feed":
             parents = {"account_id": good["dim_accounts"], "branch_id": good["dim_branches"], "date_id": calendar}
-        judged[name] = judge_rows(inputs[name], RULES[name], parents).checkpoint()
+        judged[name] = staged(judge_rows(inputs[name], RULES[name], parents), f"load-judged-{name}")
         good[name] = judged[name].where(F.size("reasons") == 0).drop("reasons")
 
     outputs = {
