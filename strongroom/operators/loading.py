@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,16 +129,37 @@ LOAD_LOG = "load_log"
 QUARANTINE = "quarantine"
 
 
+LOG_SCHEMA = "load_id string, table_name string, n_rows long"
+
+
+def _log_path(wh: Warehouse) -> str | None:
+    return f"{wh.location}/_{LOAD_LOG}" if wh.location else None
+
+
 def _committed(wh: Warehouse, load_id: str) -> dict[str, int]:
-    if not wh.exists(LOAD_LOG):
+    """Tables an earlier run of ``load_id`` wrote completely, with their row counts."""
+    path = _log_path(wh)
+    if path is not None:
+        try:
+            log = wh.spark.read.schema(LOG_SCHEMA).parquet(path)
+        except AnalysisException:
+            return {}
+    elif wh.exists(LOAD_LOG):
+        log = wh.table(LOAD_LOG)
+    else:
         return {}
-    rows = wh.table(LOAD_LOG).where(F.col("load_id") == load_id).collect()
+    rows = log.where(F.col("load_id") == load_id).collect()
     return {r["table_name"]: int(r["n_rows"]) for r in rows}
 
 
 def _commit(wh: Warehouse, load_id: str, table: str, n_rows: int) -> None:
-    entry = wh.spark.createDataFrame([(load_id, table, n_rows)], "load_id string, table_name string, n_rows long")
-    wh.append(entry, LOAD_LOG)
+    """Record that ``table`` was written completely; a small Parquet append next to the tables."""
+    entry = wh.spark.createDataFrame([(load_id, table, n_rows)], LOG_SCHEMA)
+    path = _log_path(wh)
+    if path is not None:
+        entry.coalesce(1).write.mode("append").parquet(path)
+    else:
+        wh.append(entry, LOAD_LOG)
 
 
 def quarantine_load(batches: dict[str, DataFrame], calendar: DataFrame, wh: Warehouse, load_id: str,

@@ -31,6 +31,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = _ident(database)
+        self.location = location.rstrip("/") if location else None
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{where}")
 
