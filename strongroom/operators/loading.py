@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,10 +139,8 @@ def _committed(wh: Warehouse, load_id: str) -> dict[str, int]:
     """Tables an earlier run of ``load_id`` wrote completely, with their row counts."""
     path = _log_path(wh)
     if path is not None:
-        try:
-            log = wh.spark.read.schema(LOG_SCHEMA).parquet(path)
-        except AnalysisException:
-            return {}
+        wh.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(path)
+        log = wh.spark.read.schema(LOG_SCHEMA).parquet(path)
     elif wh.exists(LOAD_LOG):
         log = wh.table(LOAD_LOG)
     else:
