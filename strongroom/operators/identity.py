@@ -3,8 +3,8 @@
 Links come from equal normalized emails, equal normalized names, and signup forms whose email
 matches one customer and whose name matches another. Each group of equal values is linked as a
 star to its smallest member, never as all pairs, so a value shared by many records adds one edge
-per record. Components are found by min-label propagation with pointer jumping; each round is a
-join and a partial aggregate, checkpointed so the lineage stays short.
+per record. Components are found by alternating star steps; each is a join and a partial
+aggregate, written to the shared checkpoint folder so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import normalized
-
-MAX_ROUNDS = 64
-"""Upper bound on propagation rounds; pointer jumping halves path lengths each round."""
-
+from strongroom.session import staged
 
 def identity_links(customers: DataFrame, signups: DataFrame) -> DataFrame:
     """Undirected links (src, dst) between customer ids."""
@@ -36,24 +33,38 @@ def identity_links(customers: DataFrame, signups: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "customer_id") -> DataFrame:
-    """(node, component): the smallest node id reachable from each node."""
-    labels = nodes.select(F.col(node).alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label")
-        stepped = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce("grand", F.col("label"))).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity components did not settle")
-    return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
+    """(node, component): the smallest node id reachable from each node.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours to the
+    smallest node it knows, then its smaller ones. Both keep the components and pull long chains
+    together in a few tens of rounds.
+    """
+    links = staged(_downward(edges.select("src", "dst")), "component-links")
+    state = None
+    while state != (state := _content(links)):
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        low = both.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("src", "low"))
+        large = _downward(both.join(low, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+        large = staged(large, "component-links")
+        low = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(low, "src").select(
+            F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("low").alias("dst"))
+        links = staged(_downward(small), "component-links")
+    roots = links.select(F.col("src").alias(node), F.col("dst").alias("component"))
+    return nodes.select(node).distinct().join(roots, node, "left").select(
+        node, F.coalesce("component", node).alias("component"))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct links from the larger to the smaller end, without loops."""
+    return edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
+def _content(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.bit_xor(F.xxhash64("dst", "src"))).first())
 
 
 def customer_identity_clusters(customers: DataFrame, signups: DataFrame) -> DataFrame:
