@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm import bpe, chat, decontamination, line_dedup, near_duplicates, personal_data, quality
+from strongroom.llm import (
+    bpe, chat, decontamination, language_model, line_dedup, near_duplicates, personal_data, quality, search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +68,15 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = map(count, personal_data.PATTERNS)
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by the backoff model and by single words."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each document whose id is divisible by 20."""
+    documents = _table(spark, folder, "documents")
+    queries = documents.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_documents(documents, queries)
