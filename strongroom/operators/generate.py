@@ -54,7 +54,7 @@ def generate_branches(spark: SparkSession, n: int = 5, seed: int = 1,
     Codes come from ``(id * 7919 + seed) mod 10^d``: 7919 is prime and shares no factor with
     10^d, so distinct ids give distinct codes.
     """
-    digits = max(4, len(str(n)))
+    digits = max(4, len(str(n - 1)))
     ids = spark.range(1, n + 1).select(F.col("id").alias("branch_id"))
     code_num = F.pmod(F.col("branch_id") * F.lit(7919) + F.lit(int(seed)), F.lit(10 ** digits))
     df = ids.select(

@@ -16,8 +16,6 @@ from strongroom.functions.draws import draw
 from strongroom.functions.ids import uuid_from_columns
 
 _POSITION_BITS = 33
-MAX_BROADCAST_KEYS = 1_000_000
-"""A numbered dimension up to this many keys is broadcast to the rows drawing from it."""
 
 
 def _order_cols(order: list[str | Column]) -> list[Column]:
@@ -101,7 +99,6 @@ def draw_keys(rows: DataFrame, dim: DataFrame, key: str, seed: int, out: str | N
     ident = identity or rows.columns
     idx = F.pmod(draw(seed, f"fk:{out}", *ident), F.lit(k))
     side = numbered.select(F.col("_idx"), F.col(key).alias(f"_{out}_drawn"))
-    side = F.broadcast(side) if k <= MAX_BROADCAST_KEYS else side
     joined = rows.withColumn("_idx", idx).join(side, "_idx")
     cols = [F.col(f"_{out}_drawn").alias(out) if c == out else F.col(c) for c in rows.columns]
     if out not in rows.columns:

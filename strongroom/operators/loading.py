@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.ids import WHOLE_ROW_JSON
 from strongroom.operators import quality
 from strongroom.operators.balances import post_balances
 from strongroom.schemas import MONEY, RULES, WAREHOUSE_SCHEMAS, TableRules
@@ -32,14 +33,33 @@ TARGET_OF = {"dim_branches": "dim_branches", "dim_customers": "dim_customers", "
 """Warehouse table each landing table loads into."""
 
 
+class UnfitBalance(ValueError):
+    """A posted balance is missing or needs more digits than the fact stores."""
+
+
+def posted_balance_findings(posted: DataFrame) -> DataFrame:
+    """Transactions whose posted balance is missing or needs more than the stored integer digits."""
+    balance = "post_transaction_balance"
+    rule = F.when(F.col(balance).isNull(), "not_null").when(quality.money_overflow(balance), "numeric_overflow")
+    return posted.withColumn("rule", rule).where("rule IS NOT NULL").groupBy("rule", "transaction_id").agg(
+        F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit("fact_transactions").alias("table_name"), "rule", F.lit(balance).alias("column_name"),
+        F.col("transaction_id").alias("key_value"), "n_rows")
+
+
 def posted_fact(feed: DataFrame) -> DataFrame:
-    """Feed rows posted in sequence order and conformed to the fact types (an amount or balance
-    beyond the stored digits becomes NULL, which the value-limit rule reports first)."""
-    posted = post_balances(feed)
+    """Feed rows posted in sequence order and conformed to the fact types.
+
+    Posting happens at once; a balance that the fact cannot hold stops it, before any table is
+    written."""
+    posted = staged(post_balances(feed), "posted-feed")
+    unfit = posted_balance_findings(posted).first()
+    if unfit is not None:
+        raise UnfitBalance(f"balance of transaction {unfit['key_value']} breaks the rule {unfit['rule']}")
     return posted.select(
         "transaction_id", "account_id", "branch_id", "date_id", "transaction_type",
-        F.col("amount").try_cast(MONEY).alias("amount"),
-        F.col("post_transaction_balance").try_cast(MONEY).alias("post_transaction_balance"),
+        F.col("amount").cast(MONEY).alias("amount"),
+        F.col("post_transaction_balance").cast(MONEY).alias("post_transaction_balance"),
         "execution_timestamp", "txn_seq",
     )
 
@@ -62,7 +82,7 @@ def load_star_schema(batches: dict[str, DataFrame], calendar: DataFrame, wh: War
     rows_in = {name: df.count() for name, df in batches.items()}
     rows_in_calendar = calendar.count()
     rejected = any(v > 0 for v in per_table.values())
-    targets = {
+    targets = {} if rejected else {
         "dim_branches": _typed_dimension(batches["dim_branches"], "dim_branches"),
         "dim_customers": _typed_dimension(batches["dim_customers"], "dim_customers"),
         "dim_accounts": _typed_dimension(batches["dim_accounts"], "dim_accounts"),
@@ -108,7 +128,7 @@ def judge_rows(df: DataFrame, rules: TableRules, good_parents: dict[str, DataFra
     for fk in rules.foreign_keys:
         if fk.column not in good_parents:
             continue
-        parent = good_parents[fk.column].select(F.col(fk.parent_column).alias(fk.column)).distinct() \
+        parent = good_parents[fk.column].select(F.col(fk.parent_column).alias(fk.column)) \
             .withColumn(f"_p_{fk.column}", F.lit(True))
         df = df.join(parent, fk.column, "left")
         flags.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_p_{fk.column}").isNull(),
@@ -195,7 +215,7 @@ def quarantine_load(batches: dict[str, DataFrame], calendar: DataFrame, wh: Ware
                 F.lit(TARGET_OF[n]).alias("table_name"),
                 F.col(RULES[n].key).cast("string").alias("key_value"),
                 "reasons",
-                F.to_json(F.struct(*[F.col(c) for c in inputs[n].columns])).alias("row_json"),
+                F.to_json(F.struct(*[F.col(c) for c in inputs[n].columns]), WHOLE_ROW_JSON).alias("row_json"),
             ) for n in judged
         ]),
     }

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.operators import quality
+from strongroom.operators import loading, quality
+from strongroom.operators.balances import post_balances
 from strongroom.plans.common import LOAD_TS, Landing
 
 CHECKED_TABLES = ("dim_customers", "dim_branches", "dim_accounts", "transaction_feed")
@@ -31,6 +32,11 @@ def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_not_null(landing_tables(Landing(spark, root)))
 
 
+def check_posted_balances_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose balance after posting is missing or does not fit the fact."""
+    return loading.posted_balance_findings(post_balances(Landing(spark, root).feed))
+
+
 def check_primary_key_job(spark: SparkSession, root: str) -> DataFrame:
     """Repeated primary keys."""
     return quality.check_primary_key(landing_tables(Landing(spark, root)))

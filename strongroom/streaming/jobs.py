@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strongroom.functions.dates import wall_clock
+from strongroom.functions.ids import WHOLE_ROW_JSON
 from strongroom.operators.balances import first_copy, running_sum
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
@@ -165,20 +166,21 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
     else to quarantine; later copies of a transaction already seen are dropped.
 
     Each transaction's first copy is kept in stream state (a keyed aggregate), so a micro-batch
-    only touches the transactions it delivers. A transaction is new in a batch when its first
-    copy arrived after everything earlier batches held; that arrival mark is stored per epoch.
+    only touches the transactions it delivers. The state also keeps the times of the first and
+    the latest micro-batch that delivered the transaction: it is new when these are the same,
+    however late or early it says it arrived.
     """
     acct = accounts.select("account_id").distinct().withColumn("_a", F.lit(True))
     branch = branches.select("branch_id").distinct().withColumn("_b", F.lit(True))
     days = calendar.select("date_id").withColumn("_d", F.lit(True))
     raw = feed_stream(spark, source_dir).where(F.col("transaction_id").isNotNull())
     cols = [c for c in raw.columns if c != "transaction_id"]
-    firsts = raw.groupBy("transaction_id").agg(first_copy(cols).alias("_first"))
+    firsts = raw.withColumn("_batch", F.current_timestamp()).groupBy("transaction_id").agg(
+        first_copy(cols).alias("_first"), F.min("_batch").alias("_since"), F.max("_batch").alias("_latest"))
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        updated = batch.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).checkpoint()
-        previous = store.read_epoch("marks", MARK_SCHEMA, epoch - 1).agg(F.max("mark")).first()[0]
-        fresh = updated if previous is None else updated.where(F.col("ingested_at") > wall_clock(previous))
+        fresh = batch.where("_since = _latest").select(
+            "transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).checkpoint()
         j = fresh.join(acct, "account_id", "left").join(branch, "branch_id", "left").join(days, "date_id", "left")
         reasons = F.filter(F.array(
             F.when(F.col("transaction_type").isNull(), F.lit("not_null:transaction_type")),
@@ -194,12 +196,9 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
         bad = judged.where(F.size("reasons") > 0).select(
             "transaction_id", "reasons",
-            F.to_json(F.struct(*[F.col(c) for c in ["transaction_id", *cols]])).alias("row_json"))
+            F.to_json(F.struct(*[F.col(c) for c in ["transaction_id", *cols]]), WHOLE_ROW_JSON).alias("row_json"))
         store.write(good, "fact", epoch)
         store.write(bad, "quarantine", epoch)
-        mark = updated.agg(F.max("ingested_at")).first()[0]
-        marks = [m for m in (previous, mark) if m is not None]
-        store.write(spark.createDataFrame([(max(marks) if marks else None,)], MARK_SCHEMA), "marks", epoch)
 
     run_available(firsts, ingest, checkpoint_dir, "ingest", output_mode="update")
 

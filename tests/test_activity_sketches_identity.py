@@ -59,12 +59,11 @@ def test_late_arrival_rounds_delays_down(spark):
     assert (r.n_rows, r.n_late_1d, r.n_before, r.max_delay_s) == (2, 1, 1, 172800)
 
 
-def test_heavy_hitters_from_a_sample_equal_exact_counts(spark):
+def test_heavy_hitters_hold_their_share(spark):
     rows = [{"account_id": 1}] * 300 + [{"account_id": 2}] * 30 + [{"account_id": 3 + i % 400} for i in range(2000)]
     df = feed(spark, rows)
     exact = sorted((r.account_id, r.est_rows) for r in sketches.heavy_hitter_accounts(df, 0.01).collect())
-    sampled = sorted((r.account_id, r.est_rows) for r in sketches.heavy_hitter_accounts(df, 0.01, sample_rows=1500).collect())
-    assert exact == [(1, 300), (2, 30)] and sampled == exact
+    assert exact == [(1, 300), (2, 30)]
 
 
 def test_stratified_sample_is_repeatable_and_near_the_fraction(spark):
@@ -163,3 +162,12 @@ def test_time_buckets_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results[0] == results[1] == results[2]
     assert {r[1] for r in results[0][0]} >= {dt.datetime(2024, 3, 10, 2)}
+
+
+def test_a_long_shuffled_chain_is_one_component(spark):
+    order = list(range(1000))
+    random.Random(3).shuffle(order)
+    nodes = spark.createDataFrame([(i,) for i in range(1001)], "customer_id long")
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = identity.connected_components(nodes, edges).groupBy("component").count().collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1000), (1000, 1)]

@@ -9,6 +9,7 @@ from conftest import accounts, branches, customers, feed
 
 from strongroom.operators import reports
 from strongroom.operators.calendar import default_calendar
+from strongroom.operators.loading import UnfitBalance, load_star_schema
 from strongroom.plans.common import fresh_warehouse
 from strongroom.plans.warehouse import (append_table, materialize, refresh_dashboards, register_alert_view,
                                         reset_tables, warehouse_bootstrap)
@@ -106,3 +107,25 @@ def test_streams_survive_a_restart_and_equal_the_batch_reports(spark):
     batch = reports.daily_branch_activity(df, branches(spark), default_calendar(spark))
     assert sorted(jobs.current_branch_activity(store).collect()) == sorted(batch.collect())
     assert jobs.open_salami_alerts(alerts_store).count() == 0
+
+
+def test_ingest_stores_ties_and_late_rows_across_files_once(spark):
+    base = dt.datetime(2024, 3, 1)
+    at = {"a": 2, "b": 2, "c": 1, "d": 3}
+    df = feed(spark, [{"transaction_id": k, "ingested_at": base + dt.timedelta(hours=h)} for k, h in at.items()])
+    work = new_run_dir(spark, "test_ingest")
+    store = EpochStore(spark, f"{work}/store")
+    for ids in (["a"], ["b", "c", "d"], ["a", "c"]):
+        df.where(df.transaction_id.isin(ids)).coalesce(1).write.mode("append").parquet(f"{work}/source")
+        jobs.ingest_stream(spark, f"{work}/source", accounts(spark), branches(spark), default_calendar(spark), store, f"{work}/cp")
+    assert sorted(r.transaction_id for r in jobs.ingested_fact(store).collect()) == ["a", "b", "c", "d"]
+
+
+def test_a_balance_beyond_its_digits_stops_the_load_before_any_write(spark):
+    wh = fresh_warehouse(spark, "test_balance")
+    rows = feed(spark, [{"amount": "9000000000000.00"}, {"amount": "9000000000000.00"}])
+    batches = {"dim_branches": branches(spark), "dim_customers": customers(spark), "dim_accounts": accounts(spark),
+               "transaction_feed": rows}
+    with pytest.raises(UnfitBalance):
+        load_star_schema(batches, default_calendar(spark), wh)
+    assert not wh.exists("dim_branches")
