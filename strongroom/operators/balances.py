@@ -80,42 +80,45 @@ FROM transaction_feed
 """DuckDB statement of sequence-order posting."""
 
 
-def owned_rows(fact: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows on accounts that exist and whose owner exists, with the owner's name."""
-    owners = accounts.select("account_id", "customer_id").join(
-        customers.select("customer_id", "full_name"), "customer_id"
-    )
-    return fact.join(owners.select("account_id", "full_name"), "account_id")
-
-
 def rolling_balances(fact: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The running signed total per account in execution-time order; rows with equal timestamps
     are peers and share one total, and NULL timestamps sort last, showing the full total.
 
-    Each account is split into clock hours (ties always share an hour): hour totals are carried
-    forward per account, and a peer-aware window runs within each account-hour, so the largest
-    unit of work is one hour of one account.
+    Rows count once per stored owner of their account; accounts without an owner are left out.
+    Amounts are added up per account and moment first, so the running sum never sees raw rows and
+    however many rows share a moment (or have none), they do not gather in one window.
     """
-    kept = owned_rows(fact, accounts, customers).withColumn("_v", signed_amount())
+    owners = accounts.select("account_id", "customer_id").join(
+        customers.select("customer_id", "full_name"), "customer_id").select("account_id", "full_name")
+    n_owners = owners.groupBy("account_id").agg(F.count(F.lit(1)).alias("_owners"))
+    moments = fact.where(F.col("account_id").isNotNull()).groupBy("account_id", "execution_timestamp").agg(
+        F.sum(signed_amount()).alias("_v")
+    ).join(n_owners, "account_id").withColumn("_v", (F.col("_v") * F.col("_owners")).cast(SUM_MONEY))
     bucket = F.coalesce(hour_start("execution_timestamp"), F.lit(_LAST_HOUR).cast("timestamp_ntz"))
-    run = running_sum(kept, ["account_id"], [F.col("execution_timestamp").asc_nulls_last()], "_v",
-                      "calculated_rolling_balance", bucket, peers=True)
-    return run.select("account_id", "full_name", "execution_timestamp", "transaction_type", "amount",
-                      "calculated_rolling_balance")
+    totals = running_sum(moments, ["account_id"], [F.col("execution_timestamp").asc_nulls_last()], "_v",
+                         "calculated_rolling_balance", bucket).join(owners, "account_id").select(
+        F.col("account_id").alias("_account"), F.col("execution_timestamp").alias("_moment"), "full_name",
+        "calculated_rolling_balance")
+    return fact.join(totals, (F.col("account_id") == F.col("_account"))
+                     & F.col("execution_timestamp").eqNullSafe(F.col("_moment"))).select(
+        "account_id", "full_name", "execution_timestamp", "transaction_type", "amount", "calculated_rolling_balance")
 
 
 def account_monthly_statements(fact: DataFrame, accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per account and month with activity: opening balance, money in, money out, closing
     balance. The opening balance accumulates the account's earlier months (at most the months of
-    the calendar), so the window never holds raw rows."""
-    rows = fact.join(accounts.select("account_id"), "account_id").join(
-        calendar.select("date_id", "year", "month"), "date_id"
-    )
-    monthly = rows.groupBy("account_id", "year", "month").agg(
+    the calendar). Rows are added up per account and day before any join or window."""
+    daily = fact.groupBy("account_id", "date_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(deposit_amount()).cast(SUM_MONEY).alias("money_in"),
-        F.sum(F.when(F.col("transaction_type") == "Deposit", F.lit(0)).otherwise(F.col("amount"))).cast(SUM_MONEY)
-        .alias("money_out"),
+        F.sum(deposit_amount()).alias("money_in"),
+        F.sum(F.when(F.col("transaction_type") == "Deposit", F.lit(0)).otherwise(F.col("amount"))).alias("money_out"),
+    )
+    monthly = daily.join(accounts.select("account_id"), "account_id").join(
+        calendar.select("date_id", "year", "month"), "date_id"
+    ).groupBy("account_id", "year", "month").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("money_in").cast(SUM_MONEY).alias("money_in"),
+        F.sum("money_out").cast(SUM_MONEY).alias("money_out"),
     )
     earlier = Window.partitionBy("account_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.coalesce(F.sum(F.col("money_in") - F.col("money_out")).over(earlier), F.lit(0)).cast(SUM_MONEY)

@@ -80,6 +80,12 @@ def resolve_keys(children: DataFrame, parents: DataFrame, natural_key: str, key:
     return joined.withColumn("n_matches", F.coalesce("n_matches", F.lit(0)).cast("long"))
 
 
+def number_copies(df: DataFrame, out: str = "_copy") -> DataFrame:
+    """The same rows with ``out`` = 1, 2, ... telling identical rows apart."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.withColumn(out, F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies")
+
+
 def number_keys(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The distinct values of ``dim[key]`` numbered 0..k-1, and k."""
     values = dim.select(key).where(F.col(key).isNotNull()).distinct()
@@ -91,16 +97,20 @@ def number_keys(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
 def draw_keys(rows: DataFrame, dim: DataFrame, key: str, seed: int, out: str | None = None,
               identity: list[str] | None = None) -> DataFrame:
     """Give every row a key drawn uniformly, with replacement, from ``dim[key]``; the draw
-    depends only on the seed and the row's ``identity`` columns (all columns by default)."""
+    depends only on the seed and the row's ``identity`` columns. By default these are all columns
+    and a number per identical row, so that repeated rows draw independently."""
     out = out or key
     numbered, k = number_keys(dim, key)
     if k == 0:
         raise ValueError(f"no {key} values to draw from")
+    columns = rows.columns
+    if not identity:
+        rows = number_copies(rows)
     ident = identity or rows.columns
     idx = F.pmod(draw(seed, f"fk:{out}", *ident), F.lit(k))
     side = numbered.select(F.col("_idx"), F.col(key).alias(f"_{out}_drawn"))
     joined = rows.withColumn("_idx", idx).join(side, "_idx")
-    cols = [F.col(f"_{out}_drawn").alias(out) if c == out else F.col(c) for c in rows.columns]
-    if out not in rows.columns:
+    cols = [F.col(f"_{out}_drawn").alias(out) if c == out else F.col(c) for c in columns]
+    if out not in columns:
         cols.append(F.col(f"_{out}_drawn").alias(out))
     return joined.select(*cols)
