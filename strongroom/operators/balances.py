@@ -25,12 +25,11 @@ _LAST_HOUR = "9999-12-31 23:00:00"
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str,
-                bucket: Column, peers: bool = False) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``, one step per row, or
-    with ``peers`` one step per distinct ``order`` value (rows that tie share a total).
+                bucket: Column) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``, one step per row.
 
-    ``bucket`` must never be NULL, must not decrease along ``order`` within a key, and must be
-    equal for rows that tie. NULL keys form a group of their own.
+    ``bucket`` must never be NULL and must not decrease along ``order`` within a key. NULL keys
+    form a group of their own.
     """
     parts = []
     for k in keys:
@@ -43,7 +42,7 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str,
         *part_cols, "_bucket", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off")
     )
     ordered = Window.partitionBy(*part_cols, "_bucket").orderBy(*order)
-    within = (ordered.rangeBetween if peers else ordered.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
+    within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = b.withColumn("_in", F.sum(value).over(within))
     joined = inner.join(offsets, [*part_cols, "_bucket"])
     return joined.withColumn(out, (F.col("_off") + F.col("_in")).cast(SUM_MONEY)).drop(

@@ -129,3 +129,13 @@ def test_a_balance_beyond_its_digits_stops_the_load_before_any_write(spark):
     with pytest.raises(UnfitBalance):
         load_star_schema(batches, default_calendar(spark), wh)
     assert not wh.exists("dim_branches")
+
+
+def test_reports_keep_their_name_when_they_run_again(spark, sf0001):
+    from strongroom.plans import reports
+
+    first = reports.transaction_anomalies_job(spark, sf0001).count()
+    again = reports.transaction_anomalies_job(spark, sf0001).count()
+    assert first == again == spark.table("strongroom_reports.mvw_transaction_anomalies").count()
+    alerts = reports.salami_slicing_alerts_job(spark, sf0001).count()
+    assert alerts == spark.table("strongroom_reports.vw_salami_slicing_alerts").count() > 0
