@@ -4,16 +4,28 @@ Pairs that the training text holds at least twice keep their count, discounted b
 estimate; what the discount frees is spread over all other words in proportion to their own
 probability, with a weight per first word that makes its probabilities add up to exactly one.
 Single words are discounted in the same way in favour of one class of unknown words. All totals
-count one unseen case more, so that nothing has a probability of zero. The model is stored as three tables, and texts are scored by joining their word pairs with them.
+count one unseen case more, so that nothing has a probability of zero.
+
+Documents are numbered once, in blocks. A block asks for the count of each of its words and pairs
+once, however often it holds them: questions go as packed arrays to the range of hashes they fall
+into, where all blocks' counts are added up, and the answers go back. The model is stored as
+tables of words, pairs and weights.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from strongroom.llm.text import Numbering, chunks, hashes, mixed, text_bytes
 from strongroom.session import staged
 
 LEAST_PAIR_COUNT = 2
@@ -22,7 +34,14 @@ LEAST_PAIR_COUNT = 2
 DISCOUNTED = 5
 """Counts up to this one are discounted."""
 
-_START, _END = 0, 1  # numbers that stand for the start and the end of a text
+BLOCK_BYTES = 12_000_000
+"""Text numbered together; a longer text is a block of its own."""
+
+RANGE_TOKENS = 2_000_000
+"""Tokens of the corpus for each range of hashes that a task adds up."""
+
+_END = b""  # stands for the end of a text and, as the word before, for its start
+_SPECTRUM = DISCOUNTED + 1
 
 
 class KatzModel(NamedTuple):
@@ -34,57 +53,222 @@ class KatzModel(NamedTuple):
     unknown: float
     train_tokens: int
     vocabulary: int
+    word_shares: list[float]
+    pair_shares: list[float]
+    counts: DataFrame
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit integers with bytes of the same place together, so that small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
 
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
-def word_pairs(documents: DataFrame) -> DataFrame:
-    """One row per token: doc_id, version (hash of the text), held_out, first (the token before), word.
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def number_words(documents: DataFrame) -> DataFrame:
+    """The stored blocks: doc_ids, held_out, their lengths, a number per token, and the sorted word hashes.
 
     Tokens are the words between white space, A-Z in lower case, and one end per text. Documents
     whose crc32 of the id (as text) leaves 2 when divided by 7 are held out; null ids are not.
     """
-    text = F.coalesce("text", F.lit(""))
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    return documents.select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"),
-        F.concat(F.array(F.lit(_START).cast("long")), F.transform(words, lambda word: F.xxhash64(word)),
-                 F.array(F.lit(_END).cast("long"))).alias("line")
-    ).select("doc_id", "version", "held_out", F.explode(F.arrays_zip(
-        F.slice("line", F.lit(1), F.size("line") - 1).alias("first"), F.slice("line", F.lit(2), F.size("line")).alias("word"))).alias("pair")
-    ).select("doc_id", "version", "held_out", "pair.first", "pair.word")
-
-
-def _discounts(counts: DataFrame, least: int = 1) -> Column:
-    """Good-Turing's share of a count ``n`` that remains, by Katz's formula; where the counts of
-    counts are too irregular for it, half a count is taken off instead."""
-    rows = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-    of = {row["n"]: row["count"] for row in rows}
-    ratio = (DISCOUNTED + 1) * of.get(DISCOUNTED + 1, 0) / max(1, of.get(1, 0))
-    share = F.lit(1.0)
-    for n in range(DISCOUNTED, least - 1, -1):
-        turing = (n + 1) * of.get(n + 1, 0) / (n * of[n]) if of.get(n) else 0.0
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(chunks(batches, size=BLOCK_BYTES)):
+            terms, found = Numbering(), []
+            for text in text_bytes(batch):
+                tokens = [*text.lower().split(), _END]
+                found.append(np.fromiter(map(terms.__getitem__, tokens), np.int64, len(tokens)))
+            hashed = hashes(terms)
+            order = np.argsort(hashed)
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            yield pa.RecordBatch.from_pylist([{
+                "block": TaskContext.get().partitionId() << 32 | i, "doc_ids": batch["doc_id"].to_pylist(),
+                "held_out": batch["held_out"].to_pylist(), "n_tokens": sum(map(len, found)),
+                "lengths": _packed(np.fromiter(map(len, found), np.int64, len(found))),
+                "tokens": _packed(rank[np.concatenate(found)]),
+                "terms": _packed(np.diff(hashed[order], prepend=np.uint64(0))),
+            }], schema=pa.schema([
+                ("block", pa.int64()), ("doc_ids", pa.list_(batch["doc_id"].type)), ("held_out", pa.list_(pa.bool_())),
+                ("n_tokens", pa.int64()), ("lengths", pa.binary()), ("tokens", pa.binary()), ("terms", pa.binary())]))
+
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return staged(documents.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text")).mapInArrow(
+        number, f"block long, doc_ids array<{kind}>, held_out array<boolean>, n_tokens long, "
+                "lengths binary, tokens binary, terms binary"), "numbered-words")
+
+
+class _Block:
+    """A block's distinct pairs: sorted hashes, the numbers of both words, and the pair of each token."""
+
+    def __init__(self, row: dict):
+        self.lengths, self.tokens = _unpacked(row["lengths"]), _unpacked(row["tokens"])
+        self.terms = _unpacked_keys(row["terms"])
+        self.held_out = np.array(row["held_out"], bool)
+        before = np.roll(self.tokens, 1)  # the token before a text's first one is an end
+        self.pairs, at, self.pair = np.unique(
+            mixed(self.terms)[before] + self.terms[self.tokens], return_index=True, return_inverse=True)
+        self.first, self.word = before[at], self.tokens[at]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _questions(block: int, pairs: bool, keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> Iterator[dict]:
+    """Sorted hashes and the block's own counts, cut at the borders of the ranges."""
+    place = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(place, prepend=np.uint64(n_ranges)))
+    for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+        yield {"block": block, "pairs": pairs, "range": int(place[start]), "counts": _packed(counts[start:stop]),
+               "keys": _packed(np.diff(keys[start:stop], prepend=np.uint64(0)))}
+
+
+_QUESTION = pa.schema([("block", pa.int64()), ("pairs", pa.bool_()), ("range", pa.int64()), ("keys", pa.binary()),
+                       ("counts", pa.binary())])
+_ANSWER = pa.schema([("block", pa.int64()), ("pairs", pa.bool_()), ("range", pa.int64()), ("counts", pa.binary()),
+                     ("summary", pa.list_(pa.int64()))])
+
+
+def _add_up(questions: pa.Table) -> pa.Table:
+    """Each question's counts over all blocks, doubled, plus one for the block that is to store the word or pair.
+
+    The summary of a range: how many distinct ones occur once, twice and so on, how many at all, and how often.
+    """
+    keys = [_unpacked_keys(data) for data in questions["keys"].to_pylist()]
+    own = np.concatenate([_unpacked(data) for data in questions["counts"].to_pylist()])
+    _, at, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = np.zeros(len(at), np.int64)
+    np.add.at(totals, place, own)
+    answers = totals[place] * 2
+    answers[at] += 1
+    summary = [*(int((totals == n).sum()) for n in range(1, _SPECTRUM + 1)), int((totals > 0).sum()), int(totals.sum())]
+    parts = np.split(answers, np.cumsum([len(part) for part in keys])[:-1])
+    return pa.Table.from_arrays(
+        [*(questions[name].combine_chunks() for name in ("block", "pairs", "range")),
+         pa.array(list(map(_packed, parts)), pa.binary()),
+         pa.array([summary, *[None] * (len(parts) - 1)], pa.list_(pa.int64()))], schema=_ANSWER)
+
+
+def _shares(counts_of_counts: list[int], least: int = 1) -> list[float]:
+    """Good-Turing's share of the counts 0, 1, ... that remains, by Katz's formula; where the counts of
+    counts are too irregular for it, half a count is taken off instead. Higher counts remain whole."""
+    of = [0, *counts_of_counts]
+    ratio = (DISCOUNTED + 1) * of[DISCOUNTED + 1] / max(1, of[1])
+    shares = [1.0] * (DISCOUNTED + 2)
+    for n in range(least, DISCOUNTED + 1):
+        turing = (n + 1) * of[n + 1] / (n * of[n]) if of[n] else 0.0
         kept = (turing - ratio) / (1 - ratio) if ratio < 1 else 0.0
-        share = F.when(F.col("n") == n, kept if 0 < kept < 1 else 1 - 0.5 / n).otherwise(share)
-    return share
+        shares[n] = kept if 0 < kept < 1 else 1 - 0.5 / n
+    return shares
+
+
+def _discounted(n: np.ndarray, shares: list[float]) -> np.ndarray:
+    return n * np.array(shares)[np.minimum(n, DISCOUNTED + 1)]
+
+
+def _discounted_column(n: str, shares: list[float]) -> Column:
+    return F.col(n) * F.element_at(F.array(*map(F.lit, shares)), F.least(F.col(n), F.lit(DISCOUNTED + 1)).cast("int") + 1)
+
+
+def _n_ranges(blocks: DataFrame) -> int:
+    return max(1, math.ceil((blocks.agg(F.sum("n_tokens")).first()[0] or 0) / RANGE_TOKENS))
+
+
+def _answered(counts: DataFrame) -> DataFrame:
+    """A row per block with its answers in the order of its hashes."""
+    return counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pairs", "range", "counts"))).alias("answers"))
+
+
+def _answers(row: dict, pairs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of a block's words or pairs, and which of them the block is to store."""
+    both = np.concatenate([_unpacked(answer["counts"]) for answer in row["answers"] if answer["pairs"] == pairs])
+    return both >> 1, both & 1 == 1
 
 
-def train(pairs: DataFrame) -> KatzModel:
-    """Learns the model from the pairs (first, word) of all training tokens."""
-    counts = staged(pairs.groupBy("first", "word").agg(F.count(F.lit(1)).alias("n")), "pair-counts")
-    singles = staged(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, vocabulary = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words = staged(singles.withColumn("p", F.col("n") * _discounts(singles) / float(total + 1)), "lm-words")
-    unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
+def train(blocks: DataFrame) -> KatzModel:
+    """Learns the model from the documents of the blocks that are not held out."""
+    n_ranges = _n_ranges(blocks)
 
-    followed = singles.select(F.when(F.col("word") == _END, _START).otherwise(F.col("word")).alias("first"),
-                              F.col("n").alias("of"))
-    kept = counts.withColumn("share", _discounts(counts, LEAST_PAIR_COUNT)).where(F.col("n") >= LEAST_PAIR_COUNT)
-    stored = staged(kept.join(followed, "first").join(words.select("word", F.col("p").alias("alone")), "word").select(
-        "first", "word", (F.col("n") * F.col("share") / (F.col("of") + 1)).alias("p"), "alone"), "lm-pairs")
-    backoff = staged(stored.groupBy("first").agg(
-        ((1 - F.sum("p")) / (1 - F.sum("alone"))).alias("weight")), "lm-backoff")
-    return KatzModel(words, stored.drop("alone"), backoff, unknown, total, vocabulary)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _Block(row)
+            learned = np.repeat(~block.held_out, block.lengths)
+            for pairs, keys, numbers in ((False, block.terms, block.tokens), (True, block.pairs, block.pair)):
+                own = np.bincount(numbers[learned], minlength=len(keys))
+                yield pa.RecordBatch.from_pylist(list(_questions(row["block"], pairs, keys, own, n_ranges)), schema=_QUESTION)
+
+    questions = blocks.mapInArrow(ask, "block long, pairs boolean, range long, keys binary, counts binary")
+    counts = staged(questions.groupBy("range", "pairs").applyInArrow(
+        _add_up, "block long, pairs boolean, range long, counts binary, summary array<long>"), "word-and-pair-counts")
+    sums = {row["pairs"]: list(row)[1:] for row in counts.where("summary IS NOT NULL").groupBy("pairs").agg(
+        *(F.sum(F.col("summary")[i]) for i in range(_SPECTRUM + 2))).collect()}
+    *word_spectrum, vocabulary, total = sums.get(False, [0] * (_SPECTRUM + 2))
+    word_shares = _shares(word_spectrum)
+    pair_shares = _shares(sums.get(True, [0] * (_SPECTRUM + 2))[:_SPECTRUM], LEAST_PAIR_COUNT)
+    freed = sum(n * of * (1 - word_shares[n]) for n, of in enumerate(word_spectrum, 1))
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _Block(row)
+            (n, own), (n_pair, own_pair) = _answers(row, False), _answers(row, True)
+            words = np.flatnonzero(own & (n > 0))
+            pairs = np.flatnonzero(own_pair & (n_pair >= LEAST_PAIR_COUNT))
+            first, word, terms = block.first[pairs], block.word[pairs], block.terms.view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(words), pa.int64()), pa.array(terms[words]), pa.array(n[words]),
+                 pa.nulls(len(words), pa.int64()), pa.nulls(len(words), pa.int64())], ["first", "word", "n", "n_first", "n_word"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(terms[first]), pa.array(terms[word]), pa.array(n_pair[pairs]), pa.array(n[first]), pa.array(n[word])],
+                ["first", "word", "n", "n_first", "n_word"])
+
+    stored = staged(blocks.join(_answered(counts), "block").mapInArrow(
+        store, "first long, word long, n long, n_first long, n_word long"), "language-model")
+    alone = float(total + 1)
+    words = stored.where("first IS NULL").select("word", "n", (_discounted_column("n", word_shares) / alone).alias("p"))
+    pairs = stored.where("first IS NOT NULL").withColumn("p", _discounted_column("n", pair_shares) / (F.col("n_first") + 1))
+    backoff = staged(pairs.groupBy("first").agg(
+        ((1 - F.sum("p")) / (1 - F.sum(_discounted_column("n_word", word_shares) / alone))).alias("weight")), "backoff-weights")
+    return KatzModel(words, pairs.select("first", "word", "p"), backoff, (1 + freed) / alone, total, vocabulary,
+                     word_shares, pair_shares, counts)
+
+
+def _block_weights(blocks: DataFrame, backoff: DataFrame) -> DataFrame:
+    """block, weights: for each range, the backoff weight of each of the block's words; 1 if it starts no stored pair."""
+    n_ranges = _n_ranges(blocks)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            terms = _unpacked_keys(row["terms"])
+            yield pa.RecordBatch.from_pylist(
+                list(_questions(row["block"], False, terms, np.zeros(len(terms), np.int64), n_ranges)), schema=_QUESTION
+            ).select(["block", "range", "keys"])
+
+    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+        keys = np.append(known["first"].to_numpy().view(np.uint64), np.uint64(2 ** 64 - 1))
+        order = np.argsort(keys)
+        keys, weights = keys[order], np.append(known["weight"].to_numpy(), 1.0)[order]
+        found = []
+        for data in questions["keys"].to_pylist():
+            asked = _unpacked_keys(data)
+            at = np.searchsorted(keys, asked)
+            found.append(_packed(np.where(keys[at] == asked, weights[at], 1.0)))
+        return pa.Table.from_arrays([questions["block"], questions["range"], pa.array(found, pa.binary())],
+                                    ["block", "range", "weights"])
+
+    place = F.shiftrightunsigned(F.shiftrightunsigned("first", 32) * n_ranges, 32)
+    answers = blocks.select("block", "terms").mapInArrow(ask, "block long, range long, keys binary").groupBy("range").cogroup(
+        backoff.withColumn("range", place).groupBy("range")).applyInArrow(answer, "block long, range long, weights binary")
+    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "weights"))).alias("weights"))
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -95,22 +279,30 @@ def score_documents(documents: DataFrame) -> DataFrame:
     score (by the model). A null text is empty and consists of its end. Repeated rows all count
     in training and get the same scores. Other columns are not read.
     """
-    tokens = word_pairs(documents)
-    model = train(tokens.where("NOT held_out"))
-    seen = tokens.groupBy("doc_id", "version", "held_out", "first", "word").agg(F.count(F.lit(1)).alias("times"))
-    looked_up = seen.join(model.pairs, ["first", "word"], "left").join(
-        model.words.select("word", "n", F.col("p").alias("alone")), "word", "left").join(model.backoff, "first", "left")
-    backed_off = F.coalesce("weight", F.lit(1.0)) * F.coalesce("alone", F.lit(model.unknown))
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.train_tokens + model.vocabulary + 1)))
-    rows = documents.select("doc_id", F.xxhash64("text").alias("version"))
-    copies = rows.groupBy("doc_id", "version").agg(F.count(F.lit(1)).alias("copies"))
-    scored = looked_up.groupBy("doc_id", "version", "held_out").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * base).alias("base_score"),
-        F.sum(F.col("times") * F.log10(F.coalesce("p", backed_off))).alias("score"))
-    same = scored["doc_id"].eqNullSafe(copies["doc_id"]) & (scored["version"] == copies["version"])
-    return scored.join(copies, same).select(
-        scored["doc_id"], "held_out", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score"),
-        F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("col")
+    blocks = number_words(documents)
+    model = train(blocks)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    unknown, total, vocabulary, word_shares, pair_shares = (
+        model.unknown, model.train_tokens, model.vocabulary, model.word_shares, model.pair_shares)
+
+    doc_id = to_arrow_type(documents.schema["doc_id"].dataType)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _Block(row)
+            n, n_pair = _answers(row, False)[0], _answers(row, True)[0]
+            weights = np.concatenate([_unpacked(part["weights"], np.float64) for part in row["weights"]])
+            alone = np.where(n > 0, _discounted(n, word_shares) / (total + 1), unknown)
+            p = np.where(n_pair >= LEAST_PAIR_COUNT, _discounted(n_pair, pair_shares) / (n[block.first] + 1),
+                         weights[block.first] * alone[block.word])
+            starts = np.cumsum(block.lengths) - block.lengths
+            base = np.log10((n + 1) / (total + vocabulary + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], doc_id), pa.array(row["held_out"], pa.bool_()), pa.array(block.lengths),
+                 pa.array(np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts)),
+                 pa.array(np.full(len(starts), total, np.int64)), pa.array(np.add.reduceat(base[block.tokens], starts)),
+                 pa.array(np.add.reduceat(np.log10(p)[block.pair], starts))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return blocks.join(_answered(model.counts), "block").join(_block_weights(blocks, model.backoff), "block").mapInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

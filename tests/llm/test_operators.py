@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import zlib
 from collections import Counter
 
+import numpy as np
 import tiktoken
+import xxhash
 
 import corpus_pipeline
 from strongroom.llm import bpe, chat, html_text, language_model, near_duplicates, quality, search
@@ -79,8 +82,7 @@ def test_quality_keeps_what_resembles_good_documents(spark):
 
 def test_language_model_adds_up_to_one_and_beats_single_words(spark):
     texts = documents(spark, [(i, " ".join(prose(i % 5, 80))) for i in range(60)] + ODD)
-    pairs = language_model.word_pairs(texts).where("NOT held_out")
-    model = language_model.train(pairs)
+    model = language_model.train(language_model.number_words(texts))
     alone = {row.word: row.p for row in model.words.collect()}
     after = {}
     for row in model.pairs.collect():
@@ -94,6 +96,32 @@ def test_language_model_adds_up_to_one_and_beats_single_words(spark):
     assert held and sum(row.score for row in held) > sum(row.base_score for row in held)
 
 
+def test_language_model_scores_equal_a_plain_version(spark):
+    texts = [(i, " ".join(prose(i % 9, 40 + i))) for i in range(60)] + ODD + [(70, "Never seen\twords"), (71, "AMBER1 amber1")]
+    rows = language_model.score_documents(documents(spark, texts)).collect()
+    held = {row.doc_id for row in rows if row.held_out}
+    assert held == {i for i, _ in texts if i is not None and zlib.crc32(str(i).encode()) % 7 == 2}
+    model = language_model.train(language_model.number_words(documents(spark, texts)))
+    tokens = [(i, [*(text or "").lower().split(), ""]) for i, text in texts]
+    counts = Counter(word for i, own in tokens if i not in held for word in own)
+    hashed = {word: int(np.uint64(xxhash.xxh3_64_intdigest(word)).astype(np.int64)) for _, own in tokens for word in own}
+    alone = {row.word: row.p for row in model.words.collect()}
+    pairs = {(row["first"], row.word): row.p for row in model.pairs.collect()}
+    weight = {row["first"]: row.weight for row in model.backoff.collect()}
+
+    def score(own):
+        pairs_of_text = zip(["", *own], own)
+        return sum(math.log10(pairs.get((hashed[a], hashed[b])) or weight.get(hashed[a], 1) * alone.get(hashed[b], model.unknown))
+                   for a, b in pairs_of_text)
+
+    total = sum(counts.values())
+    expected = sorted((str(i), len(own), sum(word in counts for word in own), total, round(score(own), 6), round(
+        sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in own), 6)) for i, own in tokens)
+    assert expected == sorted((str(row.doc_id), row.n_tokens, row.n_known, row.train_tokens, round(row.score, 6),
+                               round(row.base_score, 6)) for row in rows)
+    assert language_model.score_documents(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_search_equals_scoring_every_document(spark):
     texts = {i: " ".join(prose(i, 20 + i % 40)) for i in range(150)}
     frame = documents(spark, [*texts.items(), (400, None)])
