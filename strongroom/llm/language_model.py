@@ -34,7 +34,7 @@ LEAST_PAIR_COUNT = 2
 DISCOUNTED = 5
 """Counts up to this one are discounted."""
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 """Text numbered together; a longer text is a block of its own."""
 
 RANGE_TOKENS = 2_000_000
@@ -59,12 +59,17 @@ class KatzModel(NamedTuple):
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit integers with bytes of the same place together, so that small ones compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values with bytes of the same place together, without the high places that are 0 in all; their number leads."""
+    values = values.view(np.uint64)
+    places = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
+    return bytes([places]) + values.view(np.uint8).reshape(-1, 8).T[:places].tobytes()
 
 
 def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    own = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((own.shape[1], 8), np.uint8)
+    values[:, :data[0]] = own.T
+    return values.view(kind).ravel()
 
 
 def _unpacked_keys(data: bytes) -> np.ndarray:
