@@ -143,3 +143,39 @@ SELECT execution_date, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE d > 86400) AS
 FROM r GROUP BY execution_date
 """
 """DuckDB statement of the arrival-delay report."""
+
+
+def dormant_account_reactivations(feed: DataFrame, dormant_days: int = 180, watch_days: int = 30) -> DataFrame:
+    """Moments at which an account moves money again after at least ``dormant_days`` of silence,
+    with the number of its rows in the ``watch_days`` from then on and the money that leaves it.
+
+    No silence that long fits into one day, so only the first and last moment of each account's
+    days are compared; rows are added up per moment before they are joined.
+    """
+    moments = _timed(feed).groupBy("account_id", "execution_timestamp").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("transaction_type") == "Deposit", F.lit(0)).otherwise(F.col("amount"))).alias("out"))
+    days = _timed(feed).groupBy("account_id", F.to_date("execution_timestamp").alias("day")).agg(
+        F.min("execution_timestamp").alias("reactivated_at"), F.max("execution_timestamp").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("account_id").orderBy("day"))
+    starts = days.withColumn("last_active_at", before).where(
+        F.col("reactivated_at") >= F.col("last_active_at") + F.expr(f"INTERVAL {int(dormant_days * 24)} HOUR")
+    ).select("account_id", "reactivated_at", "last_active_at")
+    watched = (F.col("execution_timestamp") >= F.col("reactivated_at")) & (
+        F.col("execution_timestamp") < F.col("reactivated_at") + F.expr(f"INTERVAL {int(watch_days * 24)} HOUR"))
+    return moments.join(starts, "account_id").where(watched).groupBy("account_id", "reactivated_at", "last_active_at").agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum("out"), F.lit(0)).cast(SUM_MONEY).alias("money_out"))
+
+
+DORMANT_ACCOUNT_REACTIVATIONS_SQL = """
+WITH r AS (SELECT * FROM transaction_feed WHERE account_id IS NOT NULL AND execution_timestamp IS NOT NULL),
+m AS (SELECT account_id, execution_timestamp AS reactivated_at,
+             LAG(execution_timestamp) OVER (PARTITION BY account_id ORDER BY execution_timestamp) AS last_active_at
+      FROM (SELECT DISTINCT account_id, execution_timestamp FROM r))
+SELECT m.account_id, m.reactivated_at, m.last_active_at, COUNT(*) AS n_rows,
+       CAST(COALESCE(SUM(r.amount) FILTER (WHERE r.transaction_type IS DISTINCT FROM 'Deposit'), 0) AS DECIMAL(28,2)) AS money_out
+FROM m JOIN r ON r.account_id = m.account_id AND r.execution_timestamp >= m.reactivated_at
+             AND r.execution_timestamp < m.reactivated_at + INTERVAL 30 DAY
+WHERE m.reactivated_at >= m.last_active_at + INTERVAL 180 DAY
+GROUP BY ALL
+"""

@@ -238,3 +238,51 @@ SELECT e.transaction_id, e.account_id, e.txn_seq, e.transaction_type, e.amount,
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS post_transaction_balance
 FROM e LEFT JOIN o ON e.account_id IS NOT DISTINCT FROM o.account_id
 """
+
+
+def average_daily_balances(fact: DataFrame, accounts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Average, lowest and closing daily balance per account and month, and the days below zero.
+
+    Months run from an account's first posting to the end of the calendar. A balance stands until
+    the next day with postings, so each account has one row per such day and month it lasts into,
+    not one per calendar day.
+    """
+    daily = fact.groupBy("account_id", "date_id").agg(F.sum(signed_amount()).alias("net"))
+    posted = daily.join(accounts.select("account_id"), "account_id").join(
+        calendar.select("date_id", "full_date"), "date_id")
+    ahead = Window.partitionBy("account_id").orderBy("full_date")
+    end = calendar.agg(F.date_add(F.max("full_date"), 1)).first()[0]
+    standing = posted.select(
+        "account_id", "full_date", F.sum("net").over(ahead).cast(SUM_MONEY).alias("balance"),
+        F.lead("full_date").over(ahead).alias("next"), F.lag("full_date").over(ahead).isNull().alias("is_first"),
+    ).select("account_id", F.explode(F.filter(F.array(
+        F.struct(F.trunc("full_date", "month").alias("start"), F.col("full_date").alias("stop"),
+                 F.lit(0).cast(SUM_MONEY).alias("balance"), F.col("is_first").alias("stands")),
+        F.struct(F.col("full_date").alias("start"), F.coalesce("next", F.lit(end)).alias("stop"), "balance",
+                 F.lit(True).alias("stands")),
+    ), lambda part: part["stands"] & (part["start"] < part["stop"]))).alias("part")).select("account_id", "part.*")
+    months = standing.withColumn("first_day", F.explode(F.sequence(
+        F.trunc("start", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("INTERVAL 1 MONTH"))))
+    days = F.datediff(F.least("stop", F.add_months("first_day", 1)), F.greatest("start", "first_day"))
+    return months.withColumn("days", days).groupBy("account_id", "first_day").agg(
+        F.sum(F.col("balance") * F.col("days")).cast("double").alias("total"), F.sum("days").alias("n_days"),
+        F.min("balance").alias("lowest_balance"), F.max_by("balance", "start").alias("closing_balance"),
+        F.sum(F.when(F.col("balance") < 0, F.col("days")).otherwise(0)).cast("int").alias("days_overdrawn"),
+    ).select("account_id", F.year("first_day").alias("year"), F.month("first_day").alias("month"),
+             (F.col("total") / F.col("n_days")).alias("average_balance"), "lowest_balance", "closing_balance", "days_overdrawn")
+
+
+AVERAGE_DAILY_BALANCES_SQL = """
+WITH days AS (SELECT CAST(day AS DATE) AS day, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_id
+              FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 DAY) t(day)),
+net AS (SELECT account_id, day, SUM(CASE WHEN transaction_type = 'Deposit' THEN amount ELSE -amount END) AS net
+        FROM transaction_feed JOIN days USING (date_id) WHERE account_id IN (SELECT account_id FROM dim_accounts) GROUP BY ALL),
+every_day AS (SELECT f.account_id, d.day, SUM(COALESCE(net, 0)) OVER (PARTITION BY f.account_id ORDER BY d.day) AS balance
+              FROM (SELECT account_id, date_trunc('month', MIN(day)) AS since FROM net GROUP BY account_id) f
+              JOIN days d ON d.day >= f.since LEFT JOIN net n ON n.account_id = f.account_id AND n.day = d.day)
+SELECT account_id, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+       CAST(SUM(balance) AS DOUBLE) / COUNT(*) AS average_balance, CAST(MIN(balance) AS DECIMAL(28,2)) AS lowest_balance,
+       CAST(arg_max(balance, day) AS DECIMAL(28,2)) AS closing_balance,
+       CAST(COUNT(*) FILTER (WHERE balance < 0) AS INTEGER) AS days_overdrawn
+FROM every_day GROUP BY ALL
+"""

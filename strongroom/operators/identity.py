@@ -73,3 +73,25 @@ def customer_identity_clusters(customers: DataFrame, signups: DataFrame) -> Data
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         "customer_id", F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def merged_customers(customers: DataFrame, clusters: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One surviving customer per cluster, under its smallest id, with the number of records
+    merged into it and of accounts it then owns.
+
+    Each other column is that of the cluster's record with the smallest id that has a value there.
+    """
+    owned = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("accounts"))
+    records = customers.join(clusters.select("customer_id", "cluster_id"), "customer_id").join(owned, "customer_id", "left")
+    kept = [F.min_by(name, F.when(F.col(name).isNotNull(), F.col("customer_id"))).alias(name)
+            for name in ("full_name", "email", "risk_tier", "created_at")]
+    return records.groupBy("cluster_id").agg(
+        *kept, F.count(F.lit(1)).alias("n_records"), F.coalesce(F.sum("accounts"), F.lit(0)).alias("n_accounts")
+    ).withColumnRenamed("cluster_id", "customer_id")
+
+
+def reowned_accounts(accounts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """All accounts, those of merged customers under the surviving one; unknown owners stay."""
+    owners = clusters.select("customer_id", "cluster_id")
+    return accounts.join(owners, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("cluster_id", "customer_id")).select(accounts.columns)

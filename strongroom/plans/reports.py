@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.operators import activity, balances, deliveries, reports, sketches
+from strongroom.operators import activity, balances, deliveries, extracts, reports, sketches
 from strongroom.plans.common import SEED, Landing
 from strongroom.plans.warehouse import SALAMI_VIEW_SQL
 from strongroom.session import checkpoint_root, new_run_dir
@@ -187,3 +187,21 @@ def branch_cash_position_job(spark: SparkSession, root: str) -> DataFrame:
     """Running cash position per branch and posting day."""
     land = Landing(spark, root)
     return reports.branch_cash_position(land.feed, land.branches, land.calendar)
+
+
+def transaction_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with its account, owner, branch and day, stored as the ``transaction_detail`` snapshot."""
+    land = Landing(spark, root)
+    df = extracts.transaction_detail(land.feed, land.accounts, land.customers, land.branches, land.calendar)
+    return _snapshot(spark, "transaction_detail", df)
+
+
+def dormant_account_reactivations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that move money again after half a year of silence, a sign of account takeover."""
+    return activity.dormant_account_reactivations(Landing(spark, root).feed)
+
+
+def average_daily_balances_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily balances per account and month, the basis for interest and overdraft fees."""
+    land = Landing(spark, root)
+    return balances.average_daily_balances(land.feed, land.accounts, land.calendar)

@@ -10,6 +10,8 @@ from decimal import Decimal
 from conftest import feed, table
 
 from strongroom.operators import activity, deliveries, identity, sketches
+from strongroom.plans.common import Landing
+from strongroom.plans.learn import merge_duplicate_customers_job
 
 BASE = dt.datetime(2024, 5, 1, 23, 30)
 
@@ -171,3 +173,26 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
     found = identity.connected_components(nodes, edges).groupBy("component").count().collect()
     assert sorted(tuple(r) for r in found) == [(0, 1000), (1000, 1)]
+
+
+def test_merged_customers_keep_first_values_and_all_accounts(spark, sf0001):
+    """Merged records, accounts and owners add up over a whole delivery."""
+    land = Landing(spark, sf0001)
+    merged = merge_duplicate_customers_job(spark, sf0001).cache()
+    assert merged.agg({"n_records": "sum"}).first()[0] == land.customers.count()
+    assert merged.select("customer_id").distinct().count() == merged.count() < land.customers.count()
+    emails = merged.where("email IS NOT NULL").selectExpr("lower(trim(email)) AS email")
+    assert emails.distinct().count() == emails.count()
+
+
+def test_merging_takes_the_first_known_value_of_each_column(spark):
+    """Made-up customers: 1 and 2 are one person, 3 another."""
+    customers = spark.createDataFrame(
+        [(1, None, "a@x", None, None), (2, "Ann", "b@x", "High", None), (3, "Bo", None, "Low", None)],
+        "customer_id long, full_name string, email string, risk_tier string, created_at timestamp_ntz")
+    clusters = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 3, 1)], "customer_id long, cluster_id long, cluster_size long")
+    accounts = spark.createDataFrame([(10, 2), (11, 2), (12, 1), (13, None), (14, 99)], "account_id long, customer_id long")
+    rows = identity.merged_customers(customers, clusters, accounts).orderBy("customer_id").collect()
+    assert [tuple(row) for row in rows] == [(1, "Ann", "a@x", "High", None, 2, 3), (3, "Bo", None, "Low", None, 1, 0)]
+    owners = {row.account_id: row.customer_id for row in identity.reowned_accounts(accounts, clusters).collect()}
+    assert owners == {10: 1, 11: 1, 12: 1, 13: None, 14: 99}
