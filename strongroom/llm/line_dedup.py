@@ -1,66 +1,160 @@
-"""Removes passages that repeat across documents, found by windows of three lines.
+"""Removes passages that repeat across documents, wherever in a line they begin and end.
 
-Every three consecutive lines are hashed. Of the places where the same three lines stand, the
-first (by document id, then position) is kept; the lines of all later ones are removed, joined
-where the windows overlap. Blank lines do not count as lines but go with a passage around them.
+Two kinds of windows are hashed: every three consecutive lines, and runs of 32 words. Runs begin
+at places chosen by the words around them (winnowing), so that equal passages of over 50 words
+have a run in common whatever stands before and after them and however they are broken into lines.
+Long lines also have a run at either end, so that repeated ones go whole.
+
+Of the places where the same window stands, the first (by document id, then position) is kept; the
+words of all later ones are removed. Blank lines do not count as lines but go with a passage
+around them. Only words and line ends are compared, not the width of the space between them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.llm.text import chunks, mixed, text_bytes
+
 WINDOW_LINES = 3
 
+PASSAGE_WORDS = 51
+"""Repeated passages of at least so many words are always found."""
+
+RUN_WORDS = 32
+"""Shorter ones stay, unless they are three whole lines."""
+
+_STEP = PASSAGE_WORDS - RUN_WORDS + 1  # of so many neighbouring runs, the one with the lowest hash is taken
+_BASE = 0x9E3779B97F4A7C15
+_BYTES = mixed(np.arange(256, dtype=np.uint64))
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\x0b\f"))
+_WORD = re.compile(rb"\s*\S+")
+
+
+def _stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each stretch of the values, from the sums of a polynomial up to each value."""
+    sums = np.append(np.uint64(0), np.cumsum(values * np.cumprod(np.full(len(values), _BASE, np.uint64))))
+    back = np.cumprod(np.full(len(sums), pow(_BASE, -1, 1 << 64), np.uint64))
+    return mixed((sums[ends] - sums[starts]) * back[starts])
+
+
+def _extreme(values: np.ndarray, of: np.ufunc) -> np.ndarray:
+    """The minimum or maximum of every ``_STEP`` neighbours."""
+    n = 1
+    while 2 * n <= _STEP:
+        values, n = of(values[:-n], values[n:]), 2 * n
+    return of(values[:len(values) - _STEP + n], values[_STEP - n:])
+
+
+def _find(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of the texts: hash, number of the text, numbers of the first and last word in it."""
+    data = np.frombuffer(b"".join(text + b"\n" for text in texts), np.uint8)
+    edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True))
+    starts, n = edges[::2], len(edges) // 2
+    hashed = _stretches(_BYTES[data], starts, edges[1::2])
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    begin = np.searchsorted(starts, np.cumsum(sizes) - sizes)
+    owner = np.repeat(np.arange(len(texts)), np.diff(begin, append=n))
+
+    ends = np.unique(np.searchsorted(starts, np.flatnonzero(data == 10)))
+    ends = ends[ends > 0]
+    lines = np.append(0, ends[:-1])[:len(ends)]  # the first word of each line
+    sizes = (ends - lines).astype(np.uint64)
+    i = np.arange(max(0, len(lines) - WINDOW_LINES + 1))
+    i = i[owner[lines[i]] == owner[lines[i + WINDOW_LINES - 1]]]
+    first, last = lines[i], ends[i + WINDOW_LINES - 1] - 1
+    keys = _stretches(hashed, first, last + 1)
+    for k in range(WINDOW_LINES - 1):
+        keys = mixed(keys + sizes[i + k])
+
+    if n >= PASSAGE_WORDS:
+        at = np.arange(n - RUN_WORDS + 1)
+        runs = _stretches(hashed, at, at + RUN_WORDS)
+        whole = owner[PASSAGE_WORDS - 1:] == owner[:n - PASSAGE_WORDS + 1]
+        lowest = np.where(whole, _extreme(runs, np.minimum), np.uint64(0))
+        chosen = _extreme(np.pad(lowest, _STEP - 1), np.maximum) == runs
+        long = sizes >= PASSAGE_WORDS
+        chosen[lines[long]] = True
+        chosen[ends[long] - RUN_WORDS] = True
+        at = np.flatnonzero(chosen)
+        keys, first, last = (np.concatenate(both) for both in ((keys, runs[at]), (first, at), (last, at + RUN_WORDS - 1)))
+    owner = owner[first]
+    return keys, owner, first - begin[owner], last - begin[owner]
+
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """One row per three consecutive lines: hash, doc_id, version, first and last line number."""
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))),
-        lambda numbered: numbered["line"] != "")
-    last = F.size("lines") - WINDOW_LINES
-    line = [F.col("lines")[F.col("i") + k] for k in range(WINDOW_LINES)]
-    texts = [part["line"] for part in line]
-    return documents.select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines")) \
-        .where(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("i")) \
-        .select(F.struct(F.xxhash64(*texts), F.xxhash64(*texts[::-1])).alias("window"), "doc_id", "version",
-                line[0]["at"].alias("first"), line[-1]["at"].alias("last"))
+    """One row per window: hash, doc_id, version, and words (the first one's number << 32 | the last one's)."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, size=3_000_000):
+            keys, owner, first, last = _find(text_bytes(batch))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch["doc_id"].take(pa.array(owner)), batch["version"].take(pa.array(owner)),
+                 pa.array(first << 32 | last)], ["window", "doc_id", "version", "words"])
+
+    return documents.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text")).mapInArrow(
+        find, f"window long, doc_id {kind}, version long, words long")
+
+
+def _without(text: bytes | None, repeats: list | None) -> tuple[bytes, int] | None:
+    """The text without the given ranges of words, and how many lines that removes or shortens."""
+    if text is None:
+        return None
+    n = len(text.split())
+    cut, inside = bytearray(n + 1), bytearray(n + 1)  # inside: what stands before the word goes too
+    for first, last in repeats:
+        cut[first:last + 1] = b"\1" * (last + 1 - first)
+        inside[first + 1:last + 1] = b"\1" * (last - first)
+    kept, n_changed, at = [], 0, 0
+    for line in text.split(b"\n"):
+        words = _WORD.findall(line)
+        gone = cut[at:at + len(words)]
+        if 1 in gone or not words and inside[at]:
+            n_changed += 1
+            if 0 in gone:
+                rest = b"".join(word for word, is_gone in zip(words, gone) if not is_gone)
+                kept.append(rest.lstrip() if gone[0] else rest)
+        else:
+            kept.append(line)
+        at += len(words)
+    return b"\n".join(kept), n_changed
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with repeated passages removed from ``text``, and ``n_removed_lines``.
 
     Every row and column stays; a text without repeats stays as it is, one that repeats earlier
-    documents completely becomes empty, and null stays null. Documents of fewer than three lines
-    are not touched. A later window that overlaps the first one loses only the lines beyond it.
-    Rows with the same id and text count as one document. A column named ``n_removed_lines`` in
-    the input is replaced.
+    documents completely becomes empty, and null stays null. Of a passage that begins or ends
+    inside a line, up to 19 words may stay at that end. A later window that overlaps the first one
+    loses only the words beyond it. ``n_removed_lines`` counts the lines removed or shortened. Rows
+    with the same id and text count as one document. A column named ``n_removed_lines`` in the
+    input is replaced.
     """
     windows = _windows(documents)
-    first = windows.groupBy("window").agg(
-        F.min(F.struct("doc_id", "version", "first", "last")).alias("kept"), F.count(F.lit(1)).alias("copies")
+    kept = windows.groupBy("window").agg(
+        F.min(F.struct("doc_id", "version", "words")).alias("kept"), F.count(F.lit(1)).alias("copies")
     ).where("copies > 1").drop("copies")
     same_document = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
-    repeats = windows.join(first, "window").where(~same_document | (F.col("first") > F.col("kept.first"))).select(
-        "doc_id", "version", "last",
-        F.when(same_document, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first")).alias("first"))
-
-    covered = F.coalesce(F.max("last").over(
-        Window.partitionBy("doc_id", "version").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(-1))
-    free = F.struct((F.col("covered") + 2).alias("start"), (F.col("first") - F.col("covered") - 1).alias("n"))
-    cuts = repeats.distinct().withColumn("covered", covered).groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_list(F.when(F.col("first") > F.col("covered") + 1, free))).alias("free"),
-        F.max("last").alias("end"))
-
-    lines = F.split(F.col("d.text"), "\n")
-    kept = F.concat(F.flatten(F.transform("c.free", lambda part: F.slice(lines, part["start"], part["n"]))),
-                    F.slice(lines, F.col("c.end") + 2, F.size(lines)))
-    cut = F.col("c.end").isNotNull()
-    columns = [F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("d.text")).alias("text") if name == "text"
-               else F.col("d")[name].alias(name) for name in documents.columns if name != "n_removed_lines"]
+    first, last = (lambda words: F.shiftright(words, 32)), (lambda words: F.col(words).bitwiseAND(F.lit((1 << 32) - 1)))
+    cuts = windows.join(kept, "window").where(~same_document | (F.col("words") > F.col("kept.words"))).select(
+        "doc_id", "version", F.struct(
+            F.when(same_document, F.greatest(first("words"), last("kept.words") + 1)).otherwise(first("words")).alias("first"),
+            last("words").alias("last")).alias("repeat")
+    ).groupBy("doc_id", "version").agg(F.collect_set("repeat").alias("repeats"))
+
     joined = documents.select(F.struct("*").alias("d")).join(
         cuts.select(F.struct("*").alias("c")),
         F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.version")), "left")
-    return joined.withColumn("kept", F.when(cut, kept)).select(
-        *columns, F.when(cut, F.size(lines) - F.size("kept")).otherwise(0).cast("long").alias("n_removed_lines"))
+    cut = F.col("c.version").isNotNull()
+    without = F.udf(_without, "text binary, n long", useArrow=True)
+    columns = [F.when(cut, F.col("rest.text").cast("string")).otherwise(F.col("d.text")).alias("text") if name == "text"
+               else F.col("d")[name].alias(name) for name in documents.columns if name != "n_removed_lines"]
+    return joined.withColumn("rest", without(F.when(cut, F.col("d.text").cast("binary")), F.col("c.repeats"))).select(
+        *columns, F.coalesce("rest.n", F.lit(0).cast("long")).alias("n_removed_lines"))
