@@ -1,7 +1,6 @@
 """Katz backoff language model of word pairs over single words.
 
-Pairs that the training text holds at least twice keep their count, discounted by Good-Turing's
-estimate; what the discount frees is spread over all other words in proportion to their own
+Pairs that the training text holds keep their count, discounted by Good-Turing's estimate; what the discount frees is spread over all other words in proportion to their own
 probability, with a weight per first word that makes its probabilities add up to exactly one.
 Single words are discounted in the same way in favour of one class of unknown words. All totals
 count one unseen case more, so that nothing has a probability of zero.
@@ -28,9 +27,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from strongroom.llm.text import Numbering, chunks, hashes, mixed, text_bytes
 from strongroom.session import staged
 
-LEAST_PAIR_COUNT = 2
-"""Rarer pairs are left to backing off."""
-
 DISCOUNTED = 5
 """Counts up to this one are discounted."""
 
@@ -164,13 +160,13 @@ def _add_up(questions: pa.Table) -> pa.Table:
          pa.array([summary, *[None] * (len(parts) - 1)], pa.list_(pa.int64()))], schema=_ANSWER)
 
 
-def _shares(counts_of_counts: list[int], least: int = 1) -> list[float]:
+def _shares(counts_of_counts: list[int]) -> list[float]:
     """Good-Turing's share of the counts 0, 1, ... that remains, by Katz's formula; where the counts of
     counts are too irregular for it, half a count is taken off instead. Higher counts remain whole."""
     of = [0, *counts_of_counts]
     ratio = (DISCOUNTED + 1) * of[DISCOUNTED + 1] / max(1, of[1])
     shares = [1.0] * (DISCOUNTED + 2)
-    for n in range(least, DISCOUNTED + 1):
+    for n in range(1, DISCOUNTED + 1):
         turing = (n + 1) * of[n + 1] / (n * of[n]) if of[n] else 0.0
         kept = (turing - ratio) / (1 - ratio) if ratio < 1 else 0.0
         shares[n] = kept if 0 < kept < 1 else 1 - 0.5 / n
@@ -219,7 +215,7 @@ def train(blocks: DataFrame) -> KatzModel:
         *(F.sum(F.col("summary")[i]) for i in range(_SPECTRUM + 2))).collect()}
     *word_spectrum, vocabulary, total = sums.get(False, [0] * (_SPECTRUM + 2))
     word_shares = _shares(word_spectrum)
-    pair_shares = _shares(sums.get(True, [0] * (_SPECTRUM + 2))[:_SPECTRUM], LEAST_PAIR_COUNT)
+    pair_shares = _shares(sums.get(True, [0] * (_SPECTRUM + 2))[:_SPECTRUM])
     freed = sum(n * of * (1 - word_shares[n]) for n, of in enumerate(word_spectrum, 1))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +223,7 @@ def train(blocks: DataFrame) -> KatzModel:
             block = _Block(row)
             (n, own), (n_pair, own_pair) = _answers(row, False), _answers(row, True)
             words = np.flatnonzero(own & (n > 0))
-            pairs = np.flatnonzero(own_pair & (n_pair >= LEAST_PAIR_COUNT))
+            pairs = np.flatnonzero(own_pair & (n_pair > 0))
             first, word, terms = block.first[pairs], block.word[pairs], block.terms.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(words), pa.int64()), pa.array(terms[words]), pa.array(n[words]),
@@ -298,7 +294,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             n, n_pair = _answers(row, False)[0], _answers(row, True)[0]
             weights = np.concatenate([_unpacked(part["weights"], np.float64) for part in row["weights"]])
             alone = np.where(n > 0, _discounted(n, word_shares) / (total + 1), unknown)
-            p = np.where(n_pair >= LEAST_PAIR_COUNT, _discounted(n_pair, pair_shares) / (n[block.first] + 1),
+            p = np.where(n_pair > 0, _discounted(n_pair, pair_shares) / (n[block.first] + 1),
                          weights[block.first] * alone[block.word])
             starts = np.cumsum(block.lengths) - block.lengths
             base = np.log10((n + 1) / (total + vocabulary + 1))
