@@ -28,7 +28,7 @@ _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary "
     "table tbody td textarea tfoot th thead tr ul".split())
-_SILENT_TAGS = frozenset("head script style template title noscript iframe object svg".split())
+_SILENT_TAGS = frozenset("script style template title noscript iframe object svg".split())
 _CLOSED_BY_SIBLING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",),
                       "th": ("tr",), "option": ("select",)}
 _REGIONS = frozenset("article main nav header footer aside form".split())
