@@ -9,6 +9,7 @@ further term, by rising frequency, keeps the starts at which it stands in its pl
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,8 +93,11 @@ def _places(places: np.ndarray, wanted: np.ndarray, slop: int) -> np.ndarray:
     return (at < len(places)) & (places[np.minimum(at, len(places) - 1)] <= wanted + slop)
 
 
-def _search(segment: dict, phrases: Phrases, slop: int) -> Iterator[tuple[int, int, bool]]:
-    """(phrase number, first position, exact) of every match in one segment."""
+def _search(segment: dict, phrases: Phrases, slop: int) -> Iterator[tuple[int, int, int, bool]]:
+    """(phrase number, first position, position of the rarest word, exact) of every match in one segment.
+
+    The first position is reckoned from the rarest word, so that of a loose match can lie outside the document.
+    """
     terms = np.frombuffer(segment["terms"], np.uint64)
     if not len(terms) or not phrases.lengths:
         return
@@ -115,7 +119,7 @@ def _search(segment: dict, phrases: Phrases, slop: int) -> Iterator[tuple[int, i
             if not len(starts):
                 break
             exact &= _places(places, starts + offset, 0)
-        yield from ((number, start, same) for start, same in zip(starts.tolist(), exact.tolist()))
+        yield from ((number, start, start + order[0], same) for start, same in zip(starts.tolist(), exact.tolist()))
 
 
 def find_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = SLOP) -> DataFrame:
@@ -140,10 +144,13 @@ def find_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                 for segment in map(lambda i: batch.slice(i, 1).to_pylist()[0], range(batch.num_rows)):
                     starts = np.array(segment["starts"])
                     runs: list[list] = []
-                    matches = sorted(
-                        (str(item), not exact, first, first + phrases.value.lengths[number] - 1, item)
-                        for number, first, exact in _search(segment, phrases.value, slop)
-                        for item in phrases.value.holders[number])
+                    matches = []
+                    for number, first, rarest, exact in _search(segment, phrases.value, slop):
+                        own = bisect_right(segment["starts"], rarest) - 1
+                        begin, end = segment["starts"][own], segment["starts"][own] + segment["sizes"][own]
+                        last = min(first + phrases.value.lengths[number], end) - 1
+                        matches += [(str(item), not exact, max(first, begin), last, item) for item in phrases.value.holders[number]]
+                    matches.sort()
                     for name, loose, first, last, item in matches:
                         if runs and runs[-1][:2] == [name, loose] and first <= runs[-1][3] + 1:
                             runs[-1][3] = max(last, runs[-1][3])
@@ -159,7 +166,7 @@ def find_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                          pa.array([not run[1] for run in runs], pa.bool_())],
                         ["segment", "place", "item_id", "first", "last", "exact"])
 
-        part = index.select("segment", "starts", "terms", "ends", "postings").mapInArrow(
+        part = index.select("segment", "starts", "sizes", "terms", "ends", "postings").mapInArrow(
             search, "segment long, place long, item_id string, first long, last long, exact boolean")
         found = part if found is None else found.unionByName(part)
     return found
