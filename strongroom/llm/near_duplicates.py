@@ -93,13 +93,14 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """doc_id, version (hash of the text as it is), text_id (hash of its words), bands.
 
-    Texts without words have only the first two.
+    Texts without words have a text_id by all their characters and no bands, null has neither.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, size=3_000_000):
-            texts = [words(text) for text in text_bytes(batch)]
+            raw = text_bytes(batch)
+            texts = [words(text) for text in raw]
             filled = [i for i, text in enumerate(texts) if text]
             bands: list = [None] * len(texts)
             if filled:
@@ -108,7 +109,8 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                     bands[i] = own
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["version"],
-                 pa.array([xxhash.xxh3_128_hexdigest(b" ".join(text)) if text else None for text in texts], pa.string()),
+                 pa.array([xxhash.xxh3_128_hexdigest(b" ".join(text) or whole) if known else None
+                           for text, whole, known in zip(texts, raw, batch["text"].is_valid().to_pylist())], pa.string()),
                  pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "version", "text_id", "bands"])
 
@@ -178,9 +180,9 @@ def _links_between_groups(placed: DataFrame, texts: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document row: doc_id, class_id (the smallest doc_id of its group).
 
-    Groups are the connected components of all links. Texts of the same words are one text. A
-    null text or one without words is alone in its group; a text of fewer than five words is like
-    no other. Rows with a null id belong to groups but never name one, unless all ids are null.
+    Groups are the connected components of all links. Texts of the same words are one text,
+    and so are equal texts without words. A null text is alone in its group; a text of fewer than
+    five words is like no other. Rows with a null id belong to groups but never name one, unless all ids are null.
     Other columns are not read.
     """
     sketches = sketch_documents(documents)
