@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm import (
-    bpe, chat, decontamination, language_model, line_dedup, near_duplicates, personal_data, quality, search,
+    bpe, chat, collocations, decontamination, dialogue_repair, language_model, line_dedup, near_duplicates, personal_data, quality,
+    search, vector_duplicates,
 )
+from strongroom.session import staged
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +85,42 @@ def search_job(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     queries = documents.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(documents, queries)
+
+
+def repaired_dialogues(conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every dialogue's cheapest repair, and the digest of the repaired turns."""
+    plans = staged(dialogue_repair.plan_repairs(conversations), "repair-plans")
+    kind = conversations.schema["conv_id"].dataType.simpleString()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The turns of a dialogue come one after the other, so a digest needs no dialogue whole."""
+        current, digests, ids = None, [], []
+        for batch in batches:
+            for conv_id, place, edit, role, text in zip(*(batch[name].to_pylist() for name in ("conv_id", "place", "edit", "role", "text"))):
+                if place == 1:
+                    if current is not None:
+                        digests.append(current.hexdigest())
+                    ids.append(conv_id)
+                    current, between = hashlib.sha256(), ""
+                if edit != "Delete":
+                    current.update(f"{between}{role}:{text}".encode())
+                    between = "\n"
+            done = pa.RecordBatch.from_arrays([pa.array(ids[:len(digests)], batch["conv_id"].type), pa.array(digests, pa.string())],
+                                              ["id", "repaired_sha256"])
+            kept, ids, digests = batch["conv_id"].type, ids[len(digests):], []
+            yield done
+        if current is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(ids, kept), pa.array([current.hexdigest()])], ["id", "repaired_sha256"])
+
+    digests = dialogue_repair.apply_repairs(conversations, plans).mapInArrow(digest, f"id {kind}, repaired_sha256 string")
+    return plans.drop("roles", "faults").join(digests, F.col("conv_id").eqNullSafe(F.col("id"))).drop("id")
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"), best=2000)
+
+
+def vector_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"))
