@@ -37,15 +37,16 @@ _PIECES = bytes(c + 32 if 65 <= c <= 90 else 46 if c in b".,;:!?\n\v\f\r" else 3
 
 
 def _word_numbers(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
-    """All words as numbers from 1, with 0 between pieces, and the distinct words."""
+    """All words as numbers from 1, with 0 between pieces, and the distinct words in order."""
     text = _BREAK.join([b"", *texts, b"", b""]).translate(_PIECES).replace(_BREAK, b" . ").strip()
     found = pc.split_pattern(pa.array([text], pa.large_string()), " ").flatten().dictionary_encode()
-    is_word = pc.invert(pc.is_in(found.dictionary, pa.array(["", "."], pa.large_string())))
-    kept = is_word.to_numpy(zero_copy_only=False)
-    number = np.where(kept, np.cumsum(kept), 0)
-    blank = pc.index(found.dictionary, pa.scalar("", pa.large_string())).as_py()
+    known = found.dictionary
+    order = pc.array_sort_indices(known)
+    order = order.filter(pc.invert(pc.is_in(known, pa.array(["", "."], pa.large_string()))).take(order))
+    number = np.zeros(len(known), np.int64)
+    number[order.to_numpy()] = np.arange(1, len(order) + 1)
     indices = found.indices.to_numpy()
-    return number[indices[indices != blank]], found.dictionary.filter(is_word).cast(pa.string())
+    return number[indices[indices != pc.index(known, pa.scalar("", pa.large_string())).as_py()]], known.take(order).cast(pa.string())
 
 
 def _united(paths: np.ndarray) -> np.ndarray:
@@ -80,6 +81,17 @@ def _chunk_automaton(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate([alone, _united(followed)], axis=1), words
 
 
+def _packed(paths: np.ndarray) -> bytes:
+    """Paths in little space: first all lowest bytes of a row, then the next ones."""
+    planes = np.ascontiguousarray(paths, np.int32).view(np.uint8).reshape(4, -1, 4).transpose(0, 2, 1)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, 4, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32)[:, :, 0].astype(np.int64)
+
+
 def _cut(paths: np.ndarray, words: pa.Array, n_ranges: int) -> pa.RecordBatch:
     """One row per range of the first two words: the automaton's part there and the words that it uses."""
     seeds = np.append(np.uint64(0), hashes(words.cast(pa.binary()).to_pylist()))
@@ -96,11 +108,11 @@ def _cut(paths: np.ndarray, words: pa.Array, n_ranges: int) -> pa.RecordBatch:
             part[:3] = local[part[:3]]
             places.append(place)
             labels.append(words.take(pa.array(used - 1)))
-            parts.append(zstandard.compress(part.astype(np.int32).tobytes(), 1))
-    stops = pa.array(np.cumsum([0, *map(len, labels)]), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(places, pa.int32()), pa.ListArray.from_arrays(stops, pa.concat_arrays([words[:0], *labels])), pa.array(parts, pa.binary())],
-        ["prefix_range", "words", "paths"])
+            parts.append(_packed(part))
+    listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, labels)]), pa.int32()), pa.concat_arrays([words[:0], *labels]))
+    texts = [zstandard.compress(text.as_py().encode(), 1) for text in pc.binary_join(listed, " ")]
+    return pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(texts, pa.binary()), pa.array(parts, pa.binary())],
+                                      ["prefix_range", "words", "paths"])
 
 
 class _Union:
@@ -109,8 +121,9 @@ class _Union:
     def __init__(self):
         self.words, self.paths, self.n_words, self.n_paths = [pa.array([], pa.string())], [np.zeros((4, 0), np.int64)], 0, 0
 
-    def add(self, words: pa.Array, packed: bytes) -> None:
-        paths = np.frombuffer(zstandard.decompress(packed), np.int32).reshape(4, -1).astype(np.int64)
+    def add(self, words: bytes, packed: bytes) -> None:
+        words = pc.split_pattern(pa.array([zstandard.decompress(words).decode()], pa.string()), " ").flatten()
+        paths = _unpacked(packed)
         paths[:3] += np.where(paths[:3] > 0, self.n_words, 0)
         self.words.append(words)
         self.paths.append(paths)
@@ -145,7 +158,7 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         union = _Union()
         for batch in batches:
             for words, packed in zip(batch["words"], batch["paths"]):
-                union.add(words.values, packed.as_py())
+                union.add(words.as_py(), packed.as_py())
         words, paths = union.settle()
         alone, followed = paths[:, paths[1] == 0], paths[:, paths[1] > 0]
         pairs = _united(followed * np.array([[1], [1], [0], [1]]))
@@ -158,7 +171,7 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(build, "lang string, prefix_range int, words array<string>, paths binary").groupBy(
+    return texts.mapInArrow(build, "lang string, prefix_range int, words binary, paths binary").groupBy(
         "lang", "prefix_range").applyInArrow(unite, "lang string, first string, second string, third string, n long")
 
 

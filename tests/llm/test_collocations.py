@@ -60,7 +60,7 @@ def test_union_is_the_same_in_steps_and_with_very_many_words(monkeypatch):
         united = module._united(given)
         assert [tuple(p[:3]) for p in united.T.tolist()] == sorted(tuple(x + offset * (x > 0) for x in p) for p in expected)
         assert sorted(united[3]) == sorted(expected.values())
-    words, packed = module.pa.array(["p", "q", "r"]), module.zstandard.compress(paths.astype(np.int32).tobytes())
+    words, packed = module.zstandard.compress(b"p q r"), module._packed(paths)
     monkeypatch.setattr(module, "UNITED_AT_ONCE", 600)
     union = module._Union()
     for _ in range(5):
