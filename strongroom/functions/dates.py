@@ -24,3 +24,11 @@ def hour_start(ts: str | Column) -> Column:
 def wall_clock(value: dt.datetime) -> Column:
     """A timestamp literal without a zone: the same wall-clock time whatever the session zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def clock_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970 on a clock without zones, from the fields of ``ts``."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return ((days * 24 + F.hour(ts)) * 60 + F.minute(ts)) * 60_000_000 + (seconds * 1_000_000).cast("long")

@@ -9,11 +9,11 @@ session start carried the same way. Every window holds one account-day or one ac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.dates import hour_start
-from strongroom.schemas import SUM_MONEY
+from strongroom.functions.dates import clock_micros, hour_start
+from strongroom.schemas import FEED_MONEY, SUM_MONEY
 
 BURST_GAP_SECONDS = 30 * 60
 """Largest gap between consecutive executions inside one burst."""
@@ -179,3 +179,45 @@ FROM m JOIN r ON r.account_id = m.account_id AND r.execution_timestamp >= m.reac
 WHERE m.reactivated_at >= m.last_active_at + INTERVAL 180 DAY
 GROUP BY ALL
 """
+
+
+def activity_before_transaction(feed: DataFrame, span_hours: int = 24) -> DataFrame:
+    """What each transaction's account did in the ``span_hours`` before it: number of transactions,
+    their amount, the money that left, and the largest amount.
+
+    Transactions of the same moment don't count, one exactly ``span_hours`` earlier does. Time is
+    cut into blocks of that length. The span reaches from somewhere in the block before to the
+    moment itself, so it is the end of one block and the beginning of the next: two running totals,
+    each over one account and block.
+    """
+    span = span_hours * 3_600_000_000
+    out = F.when(F.col("transaction_type") == "Deposit", F.lit(0)).otherwise(F.col("amount"))
+    rows = _timed(feed).select("transaction_id", "account_id", "execution_timestamp", "amount", out.alias("out"),
+                               clock_micros("execution_timestamp").alias("at"))
+    later = rows.select("account_id", "amount", "out", (F.col("at") + span).alias("at"), F.lit(False).alias("own"))
+    both = rows.withColumn("own", F.lit(True)).unionByName(later, allowMissingColumns=True).withColumn("block", F.expr(f"at div {span}"))
+    block = Window.partitionBy("account_id", "block")
+    before = block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    rest = block.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(value: str) -> Column:
+        parts = [F.coalesce(F.sum(F.when(F.col("own") == own, F.col(value))).over(window), F.lit(0)) for own, window in ((True, before), (False, rest))]
+        return (parts[0] + parts[1]).cast(SUM_MONEY)
+
+    n = [F.count(F.when(F.col("own") == own, 1)).over(window) for own, window in ((True, before), (False, rest))]
+    largest = [F.max(F.when(F.col("own") == own, F.col("amount"))).over(window) for own, window in ((True, before), (False, rest))]
+    return both.select("*", (n[0] + n[1]).alias("n_before"), total("amount").alias("amount_before"), total("out").alias("money_out_before"),
+                       F.greatest(*largest).cast(FEED_MONEY).alias("largest_before")).where("own").select(
+        "transaction_id", "account_id", "execution_timestamp", "amount", "n_before", "amount_before", "money_out_before", "largest_before")
+
+
+ACTIVITY_BEFORE_TRANSACTION_SQL = """
+SELECT transaction_id, account_id, execution_timestamp, amount, COUNT(*) OVER earlier AS n_before,
+       CAST(COALESCE(SUM(amount) OVER earlier, 0) AS DECIMAL(28,2)) AS amount_before,
+       CAST(COALESCE(SUM(CASE WHEN transaction_type = 'Deposit' THEN 0 ELSE amount END) OVER earlier, 0) AS DECIMAL(28,2)) AS money_out_before,
+       MAX(amount) OVER earlier AS largest_before
+FROM transaction_feed WHERE account_id IS NOT NULL AND execution_timestamp IS NOT NULL
+WINDOW earlier AS (PARTITION BY account_id ORDER BY execution_timestamp
+                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+"""DuckDB statement of the activity before each transaction."""

@@ -9,6 +9,7 @@ small however many rows repeat a bad value.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -150,6 +151,21 @@ def check_value_limits(tables: dict[str, DataFrame]) -> DataFrame:
     return _each(tables, value_limit_findings)
 
 
+def batch_findings(batch: DataFrame, rules: TableRules, stored: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rules that rows of a batch break, judged together with the rows already stored.
+
+    Stored rows that break a rule among themselves are not reported.
+    """
+    def meeting(column: str) -> DataFrame:
+        return stored.join(batch.select(column).distinct(), column, "left_semi")
+
+    return _union([
+        not_null_findings(batch, rules), value_limit_findings(batch, rules), primary_key_findings(batch, rules, meeting(rules.key)),
+        *(unique_findings(batch, replace(rules, unique=(column,)), meeting(column)) for column in rules.unique),
+        foreign_key_findings(batch, rules, parents or {}),
+    ])
+
+
 def all_findings(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
     """Every rule over every table. References resolve against the given tables and the calendar."""
     parents = {n: tables[n] for n in ("dim_customers", "dim_accounts", "dim_branches") if n in tables}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.operators.calendar import default_calendar
 from strongroom.session import new_run_dir
 from strongroom.sources.files import read_landing
+from strongroom.sources.published import PublishedTables
 from strongroom.sources.warehouse import Warehouse
 
 LOAD_TS = "2026-12-31 23:00:00"
@@ -56,6 +57,14 @@ class Landing:
     def signups(self) -> DataFrame:
         return self.table("customer_signups")
 
+    @property
+    def account_updates(self) -> DataFrame:
+        return self.table("account_updates")
+
+    @property
+    def new_branches(self) -> DataFrame:
+        return self.table("new_branches")
+
     @cached_property
     def calendar(self) -> DataFrame:
         return default_calendar(self.spark)
@@ -65,3 +74,8 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """A new, empty warehouse database in its own folder under the shared checkpoint folder."""
     location = new_run_dir(spark, label)
     return Warehouse(spark, f"wh_{label}_{uuid.uuid4().hex[:10]}", location)
+
+
+def fresh_tables(spark: SparkSession, label: str) -> PublishedTables:
+    """New tables that change together, under the shared checkpoint folder."""
+    return PublishedTables(spark, new_run_dir(spark, label))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.operators import activity, balances, deliveries, extracts, reports, sketches
+from strongroom.operators import activity, balances, deliveries, extracts, reports, sketches, transfers
 from strongroom.plans.common import SEED, Landing
 from strongroom.plans.warehouse import SALAMI_VIEW_SQL
 from strongroom.session import checkpoint_root, new_run_dir
@@ -205,3 +205,13 @@ def average_daily_balances_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily balances per account and month, the basis for interest and overdraft fees."""
     land = Landing(spark, root)
     return balances.average_daily_balances(land.feed, land.accounts, land.calendar)
+
+
+def activity_before_transaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each transaction's account did in the day before it."""
+    return activity.activity_before_transaction(Landing(spark, root).feed)
+
+
+def match_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outgoing transfers with the deposits on other accounts that they became."""
+    return transfers.match_transfers(Landing(spark, root).feed)

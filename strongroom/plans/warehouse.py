@@ -7,13 +7,19 @@ the given landing dimensions are first stored there, so they are the tables it r
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strongroom.operators import balances, generate, loading, onboarding, quality, reports
+from strongroom.operators import archiving, balances, generate, history, loading, onboarding, quality, reports
 from strongroom.operators.calendar import default_calendar
-from strongroom.plans.common import AS_OF, LOAD_TS, SEED, Landing, fresh_warehouse
-from strongroom.schemas import LIVE_VIEWS, REPORT_SCHEMAS, SNAPSHOTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from strongroom.operators.keys import assign_surrogate_keys, max_key
+from strongroom.operators.loading import TARGET_OF
+from strongroom.plans.common import AS_OF, LOAD_TS, SEED, Landing, fresh_tables, fresh_warehouse
+from strongroom.schemas import LIVE_VIEWS, REPORT_SCHEMAS, RULES, SNAPSHOTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from strongroom.session import staged
 from strongroom.sources.files import read_table
 from strongroom.sources.warehouse import Warehouse, column_listing
 from strongroom.schemas import LANDING_SCHEMAS
@@ -266,20 +272,58 @@ def incremental_balance_posting_job(spark: SparkSession, root: str, cutoff: str
     return wh.table("posted_ledger").where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
 
 
+class RejectedBatch(ValueError):
+    """A batch breaks a load rule, so none of it was stored."""
+
+
 def append_table(wh: Warehouse, name: str, batch: DataFrame, load_ts: str = LOAD_TS) -> DataFrame:
-    """Append ``batch`` to the stored table ``name`` by column name, repeats included.
+    """Append ``batch`` to the stored table ``name`` by column name, all of it or nothing.
 
-    Batch columns the table lacks are an error; table columns the batch omits get their declared
-    defaults. Returns rows_before, rows_appended and rows_after.
+    An omitted key continues from the largest stored one without gaps, other omitted columns get
+    their declared defaults, and columns that the table lacks are an error. One row that breaks a
+    load rule, alone or together with stored rows, rejects the whole batch; references are checked
+    where the warehouse holds their table. Returns rows_before, rows_appended and rows_after.
     """
-    target = wh.table(name)
+    target, rules = wh.table(name), next(rules for rules in RULES.values() if name in (rules.table, TARGET_OF.get(rules.table)))
     extra = [c for c in batch.columns if c not in target.columns]
     if extra:
         raise ValueError(f"{wh.qualified(name)} has no columns {extra}")
-    filled = quality.apply_defaults(batch, name, load_ts) if name in quality.DEFAULTS else batch
-    filled = filled.select(*target.columns).checkpoint()
+    if rules.key not in batch.columns and target.schema[rules.key].dataType == T.LongType():
+        batch = assign_surrogate_keys(batch, rules.key, list(batch.columns), after=max_key(target, rules.key))
+    filled = staged(quality.apply_defaults(batch, name, load_ts).select(*target.columns), "append-batch")
+    parents = {fk.parent: wh.table(fk.parent) for fk in rules.foreign_keys if wh.exists(fk.parent)}
+    findings = quality.batch_findings(filled, rules, target, parents)
+    broken = findings.groupBy("rule", "column_name").agg(F.sum("n_rows").alias("n")).orderBy("rule", "column_name").collect()
+    if broken:
+        raise RejectedBatch(f"{wh.qualified(name)}: " + ", ".join(f"{r['n']} rows break {r['rule']}:{r['column_name']}" for r in broken))
     before, appended = target.count(), filled.count()
     wh.append(filled, name)
-    after = wh.count(name)
-    return wh.spark.createDataFrame([(name, before, appended, after)],
+    return wh.spark.createDataFrame([(name, before, appended, wh.count(name))],
                                     "table_name string, rows_before long, rows_appended long, rows_after long")
+
+
+def append_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append the customers of all accepted signup forms to the stored ones."""
+    land, wh = _with_given(spark, root, "append")
+    accepted = onboarding.judge_signups(land.signups, land.customers).where(F.size("reasons") == 0)
+    return append_table(wh, "dim_customers", accepted.select("full_name", "email", "risk_tier"))
+
+
+def archive_closed_years_job(spark: SparkSession, root: str, keep_from: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Move everything posted before ``keep_from`` from the ledger to the archive."""
+    land, tables = Landing(spark, root), fresh_tables(spark, "archive")
+    tables.publish("ledger", {"ledger": [tables.write(land.feed)]})
+    return archiving.archive_closed_years(tables, land.calendar, keep_from)
+
+
+def account_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of every account, from its stored values and the records delivered since."""
+    land = Landing(spark, root)
+    return history.take_in_records(fresh_tables(spark, "history"), land.accounts, land.account_updates)
+
+
+def transactions_with_past_owner_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with the owner, type and status that its account had at the time."""
+    land = Landing(spark, root)
+    versions = history.take_in_records(fresh_tables(spark, "history"), land.accounts, land.account_updates)
+    return history.transactions_with_past_owner(land.feed, versions, land.customers)

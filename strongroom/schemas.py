@@ -80,6 +80,22 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
         ("account_type", T.StringType()),
         ("submitted_at", T.TimestampNTZType()),
     ),
+    "account_updates": _struct(
+        ("delivery_id", T.LongType()),
+        ("account_id", T.LongType()),
+        ("customer_id", T.LongType()),
+        ("account_type", T.StringType()),
+        ("is_active", T.BooleanType()),
+        ("opened_date", T.DateType()),
+        ("delivered_at", T.TimestampNTZType()),
+    ),
+    "new_branches": _struct(
+        ("branch_id", T.LongType()),
+        ("branch_code", T.StringType()),
+        ("region", T.StringType()),
+        ("city", T.StringType()),
+        ("delivered_at", T.TimestampNTZType()),
+    ),
 }
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {

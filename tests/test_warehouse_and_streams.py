@@ -6,12 +6,13 @@ import datetime as dt
 
 import pytest
 from conftest import accounts, branches, customers, feed
+from pyspark.sql import functions as F
 
 from strongroom.operators import reports
 from strongroom.operators.calendar import default_calendar
 from strongroom.operators.loading import UnfitBalance, load_star_schema
 from strongroom.plans.common import fresh_warehouse
-from strongroom.plans.warehouse import (append_table, materialize, refresh_dashboards, register_alert_view,
+from strongroom.plans.warehouse import (RejectedBatch, append_table, materialize, refresh_dashboards, register_alert_view,
                                         reset_tables, warehouse_bootstrap)
 from strongroom.schemas import LANDING_SCHEMAS
 from strongroom.session import new_run_dir
@@ -61,16 +62,54 @@ def test_materialize_replaces_never_appends(spark):
     assert materialize(wh, "alerts", reports.salami_slicing_alerts(rows)).count() == 1
 
 
-def test_append_matches_by_name_and_refuses_unknown_columns(spark):
+def test_append_numbers_omitted_keys_and_matches_by_name(spark):
     wh = fresh_warehouse(spark, "test_append")
-    wh.overwrite(customers(spark), "dim_customers")
-    batch = customers(spark).drop("created_at").select("email", "customer_id", "full_name", "risk_tier")
-    r = append_table(wh, "dim_customers", batch, "2026-01-01 00:00:00").first()
-    assert (r.rows_before, r.rows_appended, r.rows_after) == (2, 2, 4)
+    wh.overwrite(customers(spark, [(1, "Ann Example", "ann@example.com", "Low", None), (9, "Old", "twice@example.com", None, None),
+                                   (9, None, "twice@example.com", None, None)]), "dim_customers")
+    batch = spark.createDataFrame([("new@example.com", "Cy Example", None), ("next@example.com", "Di Example", "High")],
+                                  "email string, full_name string, risk_tier string")
+    assert tuple(append_table(wh, "dim_customers", batch, "2026-01-01 00:00:00").first()) == ("dim_customers", 3, 2, 5)
+    added = wh.table("dim_customers").where("customer_id > 9").orderBy("customer_id").collect()
+    assert [(r.customer_id, r.email, r.risk_tier, str(r.created_at)) for r in added] == [
+        (10, "new@example.com", None, "2026-01-01 00:00:00"), (11, "next@example.com", "High", "2026-01-01 00:00:00")]
     with pytest.raises(ValueError):
         append_table(wh, "dim_customers", batch.withColumnRenamed("email", "mail"))
 
 
+@pytest.mark.parametrize("bad, rule", [
+    ((5, "Ed", "ann@example.com"), "unique:email"), ((1, "Ed", "ed@example.com"), "primary_key:customer_id"),
+    ((5, None, "ed@example.com"), "not_null:full_name"), ((5, "E" * 101, "ed@example.com"), "length:full_name"),
+    ((4, "Ed", "ed@example.com"), "primary_key:customer_id")])
+def test_one_bad_row_refuses_the_batch_whole(spark, bad, rule):
+    wh = fresh_warehouse(spark, "test_append")
+    wh.overwrite(customers(spark), "dim_customers")
+    batch = spark.createDataFrame([(4, "Cy", "cy@example.com"), bad], "customer_id long, full_name string, email string")
+    with pytest.raises(RejectedBatch, match=rule):
+        append_table(wh, "dim_customers", batch)
+    assert wh.count("dim_customers") == 2
+
+
+def test_appended_accounts_need_their_owner(spark):
+    wh = fresh_warehouse(spark, "test_append")
+    wh.overwrite(customers(spark), "dim_customers")
+    wh.overwrite(accounts(spark), "dim_accounts")
+    batch = spark.sql("SELECT 2L AS customer_id, 'Savings' AS account_type, DATE '2026-01-01' AS opened_date")
+    assert append_table(wh, "dim_accounts", batch).first().rows_after == 3
+    with pytest.raises(RejectedBatch, match="foreign_key:customer_id"):
+        append_table(wh, "dim_accounts", batch.withColumn("customer_id", F.lit(77).cast("long")))
+
+
+def test_one_drifted_file_among_many_is_named(spark):
+    schema = LANDING_SCHEMAS["transaction_feed"]
+    for change in (lambda df: df.drop("ingested_at"), lambda df: df.withColumn("date_id", F.col("date_id").cast("long"))):
+        path = f"{new_run_dir(spark, 'test read')}/feed"
+        feed(spark, [{}] * 6).repartition(3).write.parquet(path)
+        assert read_table(spark, path, schema).count() == 6
+        change(feed(spark, [{}])).coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch, match="part-.*parquet: (missing column ingested_at|column date_id is bigint)"):
+            read_table(spark, path, schema)
+
+
 def test_typed_read_refuses_drifted_files(spark):
     path = f"{new_run_dir(spark, 'test_read')}/feed"
     feed(spark, [{}]).drop("ingested_at").write.parquet(path)
