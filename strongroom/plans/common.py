@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators.calendar import default_calendar
-from strongroom.session import new_run_dir
+from strongroom.session import checkpoint_root, new_run_dir
 from strongroom.sources.files import read_landing
 from strongroom.sources.published import PublishedTables
 from strongroom.sources.warehouse import Warehouse
@@ -79,3 +79,11 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def fresh_tables(spark: SparkSession, label: str) -> PublishedTables:
     """New tables that change together, under the shared checkpoint folder."""
     return PublishedTables(spark, new_run_dir(spark, label))
+
+
+REPORTS = "strongroom_reports"
+"""Database under whose fixed names users find the latest snapshots, the live alerts and the fraud model."""
+
+
+def reports_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, REPORTS, f"{checkpoint_root(spark)}/strongroom/reports")

@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators import activity, balances, deliveries, extracts, reports, sketches, transfers
-from strongroom.plans.common import SEED, Landing
+from strongroom.plans.common import SEED, Landing, reports_warehouse
 from strongroom.plans.warehouse import SALAMI_VIEW_SQL
-from strongroom.session import checkpoint_root, new_run_dir
-from strongroom.sources.warehouse import Warehouse
-
-
-REPORTS = "strongroom_reports"
-"""Database under whose fixed names dashboards read the snapshots and the live alerts."""
-
-
-def _reports(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, REPORTS, f"{checkpoint_root(spark)}/strongroom/reports")
+from strongroom.session import new_run_dir
 
 
 def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -25,8 +16,8 @@ def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     Readers see the old snapshot until the new one is complete."""
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    _reports(spark).create_view(name, f"SELECT * FROM parquet.`{path}`")
-    return _reports(spark).table(name)
+    reports_warehouse(spark).create_view(name, f"SELECT * FROM parquet.`{path}`")
+    return reports_warehouse(spark).table(name)
 
 
 def daily_branch_activity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +44,8 @@ def rolling_balances_job(spark: SparkSession, root: str) -> DataFrame:
 def salami_slicing_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Salami-slicing alerts, read through the live view ``strongroom_reports.vw_salami_slicing_alerts``."""
     feed = f"parquet.`{root.rstrip('/')}/transaction_feed.parquet`"
-    _reports(spark).create_view("vw_salami_slicing_alerts", SALAMI_VIEW_SQL.format(fact=feed))
-    return _reports(spark).table("vw_salami_slicing_alerts")
+    reports_warehouse(spark).create_view("vw_salami_slicing_alerts", SALAMI_VIEW_SQL.format(fact=feed))
+    return reports_warehouse(spark).table("vw_salami_slicing_alerts")
 
 
 def account_averages_job(spark: SparkSession, root: str) -> DataFrame:
