@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.dates import clock_micros, hour_start
 from strongroom.schemas import FEED_MONEY, SUM_MONEY
+from strongroom.session import staged
 
 BURST_GAP_SECONDS = 30 * 60
 """Largest gap between consecutive executions inside one burst."""
@@ -150,7 +151,8 @@ def dormant_account_reactivations(feed: DataFrame, dormant_days: int = 180, watc
     with the number of its rows in the ``watch_days`` from then on and the money that leaves it.
 
     No silence that long fits into one day, so only the first and last moment of each account's
-    days are compared; rows are added up per moment before they are joined.
+    days are compared; rows are added up per moment before they are joined. Both sides of that join
+    and its result are stored, so that Spark can split the moments of a busy account.
     """
     moments = _timed(feed).groupBy("account_id", "execution_timestamp").agg(
         F.count(F.lit(1)).alias("n"),
@@ -163,7 +165,8 @@ def dormant_account_reactivations(feed: DataFrame, dormant_days: int = 180, watc
     ).select("account_id", "reactivated_at", "last_active_at")
     watched = (F.col("execution_timestamp") >= F.col("reactivated_at")) & (
         F.col("execution_timestamp") < F.col("reactivated_at") + F.expr(f"INTERVAL {int(watch_days * 24)} HOUR"))
-    return moments.join(starts, "account_id").where(watched).groupBy("account_id", "reactivated_at", "last_active_at").agg(
+    after = staged(moments.join(staged(starts, "reactivations"), "account_id").where(watched), "after-reactivation")
+    return after.groupBy("account_id", "reactivated_at", "last_active_at").agg(
         F.sum("n").alias("n_rows"), F.coalesce(F.sum("out"), F.lit(0)).cast(SUM_MONEY).alias("money_out"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.dates import hour_start
 from strongroom.functions.money import deposit_amount, signed_amount
 from strongroom.schemas import SUM_MONEY
+from strongroom.session import staged
 
 SEQUENCE_BUCKET = 1 << 20
 """Posting sequence numbers per bucket when posting balances."""
@@ -50,8 +51,8 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str,
     )
 
 
-FEED_ORDER = ["txn_seq", "ingested_at", "transaction_id", "transaction_type", "amount", "branch_id",
-              "date_id", "execution_timestamp"]
+FEED_ORDER = ["txn_seq", "ingested_at", "transaction_id", "branch_id", "date_id", "transaction_type", "amount",
+              "execution_timestamp"]
 """Total posting order: sequence, then arrival; the remaining columns only order rows that would
 otherwise tie, so identical rows are the only interchangeable ones."""
 
@@ -71,36 +72,49 @@ SELECT transaction_id, txn_seq, account_id, branch_id, date_id, transaction_type
        execution_timestamp, ingested_at,
        CAST(SUM(CASE WHEN transaction_type = 'Deposit' THEN amount ELSE -amount END) OVER (
            PARTITION BY account_id
-           ORDER BY txn_seq, ingested_at NULLS FIRST, transaction_id NULLS FIRST, transaction_type NULLS FIRST,
-                    amount NULLS FIRST, branch_id NULLS FIRST, date_id NULLS FIRST, execution_timestamp NULLS FIRST
+           ORDER BY txn_seq, ingested_at NULLS FIRST, transaction_id NULLS FIRST, branch_id NULLS FIRST, date_id NULLS FIRST,
+                    transaction_type NULLS FIRST, amount NULLS FIRST, execution_timestamp NULLS FIRST
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS post_transaction_balance
 FROM transaction_feed
 """
 """DuckDB statement of sequence-order posting."""
 
 
+def moment_sums(fact: DataFrame) -> DataFrame:
+    """Signed amount per account and execution time; rows without a time form a moment of their own."""
+    return fact.where(F.col("account_id").isNotNull()).groupBy("account_id", "execution_timestamp").agg(
+        F.sum(signed_amount()).cast(SUM_MONEY).alias("moved"))
+
+
+def owner_names(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stored owners of each account, with how many it has. A plain table, so that Spark can split
+    the rows of a busy account when they meet it."""
+    owners = accounts.select("account_id", "customer_id").join(customers.select("customer_id", "full_name"), "customer_id")
+    counts = owners.groupBy("account_id").agg(F.count(F.lit(1)).alias("owners"))
+    return staged(owners.join(counts, "account_id").select("account_id", "full_name", "owners"), "account-owners")
+
+
+def balances_at_rows(rows: DataFrame, sums: DataFrame) -> DataFrame:
+    """``rows`` with ``balance``: their account's signed total up to their moment, NULL last, from its ``moment_sums``."""
+    bucket = F.coalesce(hour_start("execution_timestamp"), F.lit(_LAST_HOUR).cast("timestamp_ntz"))
+    totals = running_sum(sums, ["account_id"], [F.col("execution_timestamp").asc_nulls_last()], "moved", "balance", bucket).select(
+        F.col("account_id").alias("_account"), F.col("execution_timestamp").alias("_moment"), "balance")
+    return rows.join(totals, (F.col("account_id") == F.col("_account")) & F.col("execution_timestamp").eqNullSafe(F.col("_moment"))).drop(
+        "_account", "_moment")
+
+
 def rolling_balances(fact: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The running signed total per account in execution-time order; rows with equal timestamps
     are peers and share one total, and NULL timestamps sort last, showing the full total.
 
     Rows count once per stored owner of their account; accounts without an owner are left out.
     Amounts are added up per account and moment first, so the running sum never sees raw rows and
-    however many rows share a moment (or have none), they do not gather in one window.
+    however many rows share a moment (or have none), they do not gather in one window. Owners join
+    last and from a stored table, so Spark can split a busy account there.
     """
-    owners = accounts.select("account_id", "customer_id").join(
-        customers.select("customer_id", "full_name"), "customer_id").select("account_id", "full_name")
-    n_owners = owners.groupBy("account_id").agg(F.count(F.lit(1)).alias("_owners"))
-    moments = fact.where(F.col("account_id").isNotNull()).groupBy("account_id", "execution_timestamp").agg(
-        F.sum(signed_amount()).alias("_v")
-    ).join(n_owners, "account_id").withColumn("_v", (F.col("_v") * F.col("_owners")).cast(SUM_MONEY))
-    bucket = F.coalesce(hour_start("execution_timestamp"), F.lit(_LAST_HOUR).cast("timestamp_ntz"))
-    totals = running_sum(moments, ["account_id"], [F.col("execution_timestamp").asc_nulls_last()], "_v",
-                         "calculated_rolling_balance", bucket).join(owners, "account_id").select(
-        F.col("account_id").alias("_account"), F.col("execution_timestamp").alias("_moment"), "full_name",
-        "calculated_rolling_balance")
-    return fact.join(totals, (F.col("account_id") == F.col("_account"))
-                     & F.col("execution_timestamp").eqNullSafe(F.col("_moment"))).select(
-        "account_id", "full_name", "execution_timestamp", "transaction_type", "amount", "calculated_rolling_balance")
+    return balances_at_rows(fact, moment_sums(fact)).join(owner_names(accounts, customers), "account_id").select(
+        "account_id", "full_name", "execution_timestamp", "transaction_type", "amount",
+        (F.col("balance") * F.col("owners")).cast(SUM_MONEY).alias("calculated_rolling_balance"))
 
 
 def account_monthly_statements(fact: DataFrame, accounts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -213,13 +227,12 @@ def incremental_posting(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     fresh = arrivals.join(stored.select("transaction_id").distinct(), "transaction_id", "left_anti")
     batch = earliest_copies(fresh).withColumn("_v", signed_amount())
     opening = stored.groupBy("account_id").agg(F.sum(signed_amount()).alias("_open"))
-    order = [F.col(c).asc_nulls_first() for c in ("ingested_at", "txn_seq", "transaction_type", "amount")]
+    order = [F.col(c).asc_nulls_first() for c in ("ingested_at", "txn_seq", "transaction_id")]
     posted = running_sum(batch, ["account_id"], order, "_v", "_run", hour_start("ingested_at"))
     opening = opening.select(F.col("account_id").alias("_acct"), "_open")
     joined = posted.join(opening, posted["account_id"].eqNullSafe(opening["_acct"]), "left")
     return joined.select(
-        "transaction_id", "account_id", "txn_seq", "transaction_type", "amount", "ingested_at",
-        (F.coalesce(F.col("_open"), F.lit(0)) + F.col("_run")).cast(SUM_MONEY).alias("post_transaction_balance"),
+        *arrivals.columns, (F.coalesce(F.col("_open"), F.lit(0)) + F.col("_run")).cast(SUM_MONEY).alias("post_transaction_balance"),
     )
 
 
@@ -234,7 +247,7 @@ o AS (SELECT account_id, SUM(CASE WHEN transaction_type = 'Deposit' THEN amount
       FROM s GROUP BY account_id)
 SELECT e.transaction_id, e.account_id, e.txn_seq, e.transaction_type, e.amount, e.ingested_at,
        CAST(COALESCE(o.opening, 0) + SUM(CASE WHEN e.transaction_type = 'Deposit' THEN e.amount ELSE -e.amount END)
-            OVER (PARTITION BY e.account_id ORDER BY e.ingested_at, e.txn_seq, e.transaction_type, e.amount
+            OVER (PARTITION BY e.account_id ORDER BY e.ingested_at, e.txn_seq, e.transaction_id
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS post_transaction_balance
 FROM e LEFT JOIN o ON e.account_id IS NOT DISTINCT FROM o.account_id
 """

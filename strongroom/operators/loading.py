@@ -68,14 +68,19 @@ def _typed_dimension(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields])
 
 
-def load_star_schema(batches: dict[str, DataFrame], calendar: DataFrame, wh: Warehouse) -> DataFrame:
+def load_star_schema(batches: dict[str, DataFrame], calendar: DataFrame, wh: Warehouse, load_ts: str) -> DataFrame:
     """Validate every batch, then write all five tables parents first, or none at all.
 
+    Columns that a batch omits get their declared defaults first; ``load_ts`` is the load time among them.
+
     ``batches`` holds the landing dim_branches, dim_customers, dim_accounts and
     transaction_feed. Returns one row per target table with rows_in, violations, rows_written
     and status ('loaded' or 'rejected').
     """
     spark = wh.spark
+    omitting = {name for name, df in batches.items() if set(quality.DEFAULTS.get(TARGET_OF[name], {})) - set(df.columns)}
+    batches = {name: staged(quality.add_omitted_columns(df, TARGET_OF[name], load_ts), "load-defaults") if name in omitting else df
+               for name, df in batches.items()}
     findings = quality.all_findings(batches, calendar)
     per_table = {r["table_name"]: int(r["n"]) for r in
                  findings.groupBy("table_name").agg(F.sum("n_rows").alias("n")).collect()}

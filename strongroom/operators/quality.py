@@ -207,6 +207,11 @@ DEFAULTS = {
 """Declared column defaults; each is a function of the load time."""
 
 
+def add_omitted_columns(batch: DataFrame, table: str, load_ts: str) -> DataFrame:
+    """The batch with declared defaults in the columns that it omits, and nothing else changed."""
+    return batch.withColumns({c: value(load_ts) for c, value in DEFAULTS.get(table, {}).items() if c not in batch.columns})
+
+
 def apply_defaults(batch: DataFrame, table: str, load_ts: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill the declared defaults into target columns the batch omits. A column the batch has
     keeps its values, explicit NULLs included. Output: ``keep`` columns, then the target's

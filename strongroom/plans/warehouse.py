@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongroom.operators import archiving, balances, generate, history, loading, onboarding, quality, reports
+from strongroom.operators import archiving, balances, corrections, generate, history, loading, onboarding, quality, refresh, reports
 from strongroom.operators.calendar import default_calendar
 from strongroom.operators.keys import assign_surrogate_keys, max_key
 from strongroom.operators.loading import TARGET_OF
@@ -170,7 +170,7 @@ def load_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
     """All-or-nothing load of the landing batches into a fresh warehouse."""
     land = Landing(spark, root)
     wh = fresh_warehouse(spark, "load")
-    return loading.load_star_schema(_batches(land), land.calendar, wh)
+    return loading.load_star_schema(_batches(land), land.calendar, wh, LOAD_TS)
 
 
 def quarantine_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -243,33 +243,31 @@ INCREMENTAL_CUTOFF = "2026-07-01 00:00:00"
 """Arrival time splitting the feed into the already-posted ledger and the new batch."""
 
 
-def incremental_balance_posting(wh: Warehouse, arrivals: DataFrame, ledger: str = "posted_ledger") -> DataFrame:
-    """Post ``arrivals`` after the stored ledger table and append them; returns what was posted.
+POSTED_COLUMNS = ["transaction_id", "account_id", "txn_seq", "transaction_type", "amount", "ingested_at", "post_transaction_balance"]
+
+
+def incremental_balance_posting(wh: Warehouse, arrivals: DataFrame, fact: str = "fact_transactions") -> DataFrame:
+    """Post ``arrivals`` after the stored fact and append them to it; returns what was posted.
 
     Rerunning with the same arrivals posts and appends nothing, since stored transaction ids are
     skipped.
     """
-    posted = balances.incremental_posting(wh.table(ledger), arrivals).checkpoint()
-    wh.append(posted, ledger)
-    return posted
+    posted = staged(balances.incremental_posting(wh.table(fact), arrivals), "posted-arrivals")
+    wh.append(posted, fact)
+    return posted.select(POSTED_COLUMNS)
 
 
 def incremental_balance_posting_job(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Treat feed rows that arrived before ``cutoff`` as the posted ledger, post the rows that
-    arrived since, and check that a rerun adds nothing."""
+    """Store feed rows that arrived before ``cutoff`` with their balances, post the rows that arrived
+    since, and check that a rerun adds nothing."""
     land = Landing(spark, root)
     wh = fresh_warehouse(spark, "incremental")
-    feed = land.feed
-    stored = feed.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    arrivals = feed.where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
-    wh.overwrite(balances.post_balances(stored).select(
-        "transaction_id", "account_id", "txn_seq", "transaction_type", "amount", "ingested_at",
-        "post_transaction_balance"), "posted_ledger")
-    incremental_balance_posting(wh, arrivals)
-    again = incremental_balance_posting(wh, arrivals)
-    if again.count():
+    early = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    wh.overwrite(balances.post_balances(land.feed.where(early)), "fact_transactions")
+    posted = incremental_balance_posting(wh, land.feed.where(~early))
+    if incremental_balance_posting(wh, land.feed.where(~early)).count():
         raise RuntimeError("rerun of the same batch posted rows twice")
-    return wh.table("posted_ledger").where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return posted
 
 
 class RejectedBatch(ValueError):
@@ -327,3 +325,22 @@ def transactions_with_past_owner_job(spark: SparkSession, root: str) -> DataFram
     land = Landing(spark, root)
     versions = history.take_in_records(fresh_tables(spark, "history"), land.accounts, land.account_updates)
     return history.transactions_with_past_owner(land.feed, versions, land.customers)
+
+
+def incremental_dashboard_refresh_job(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Snapshots of everything that arrived before ``cutoff``, brought up to date with what arrived since."""
+    land, tables = Landing(spark, root), fresh_tables(spark, "dashboards")
+    early = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    dimensions = land.branches, land.accounts, land.customers, land.calendar
+    refresh.refresh_from_arrivals(tables, land.feed.where(early), f"before {cutoff}", *dimensions)
+    before = refresh.snapshot_controls(tables).select("object_name", F.col("n_rows").alias("rows_before"))
+    refresh.refresh_from_arrivals(tables, land.feed.where(~early), f"since {cutoff}", *dimensions)
+    return before.join(refresh.snapshot_controls(tables), "object_name").select(
+        "object_name", "rows_before", F.col("n_rows").alias("rows_after"), "control_total")
+
+
+def correct_stored_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the first copy of every transaction, then correct those whose last copy differs."""
+    land, tables = Landing(spark, root), fresh_tables(spark, "corrections")
+    tables.publish("first copies", {"ledger": [tables.write(corrections.posted_by_sequence(balances.earliest_copies(land.feed)))]})
+    return corrections.correct_transactions(tables, land.feed)

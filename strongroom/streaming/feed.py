@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.schemas import LANDING_SCHEMAS
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1000) -> DataFrame:
     """The transaction feed arriving as Parquet files in ``source_dir``, read with its declared
-    schema, oldest file first, ``files_per_trigger`` files per micro-batch."""
+    schema, oldest files first, up to ``files_per_trigger`` per micro-batch. Rows of one instant
+    should arrive in files of one micro-batch."""
     return (
         spark.readStream.schema(LANDING_SCHEMAS["transaction_feed"])
         .option("maxFilesPerTrigger", files_per_trigger)

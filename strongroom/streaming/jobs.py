@@ -11,19 +11,23 @@
 * ``late_tolerant_activity_stream`` closes each posting day after an allowed lateness, emits
   its totals once, and sets rows arriving after the close aside.
 
-Streams that need history (anomaly flags, ingest, late tolerance) read what earlier epochs
-stored; epochs are in arrival order because the source delivers files oldest first.
+Late tolerance reads what earlier epochs stored; epochs are in arrival order because the source
+delivers files oldest first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strongroom.functions.dates import wall_clock
 from strongroom.functions.ids import WHOLE_ROW_JSON
-from strongroom.operators.balances import first_copy, running_sum
+from strongroom.operators.balances import first_copy
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
 from strongroom.schemas import LANDING_SCHEMAS, MONEY, SUM_MONEY
@@ -93,10 +97,6 @@ def open_salami_alerts(store: EpochStore, min_count: int = 4) -> DataFrame:
     )
 
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("_acct_null", T.BooleanType()), T.StructField("_acct", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("total", SUM_MONEY),
-])
 FLAG_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("account_id", T.LongType()),
     T.StructField("amount", T.DecimalType(18, 2)), T.StructField("ingested_at", T.TimestampNTZType()),
@@ -107,41 +107,28 @@ FLAG_SCHEMA = T.StructType([
 def anomaly_flag_stream(spark: SparkSession, source_dir: str, store: EpochStore, checkpoint_dir: str,
                         factor: int = 3) -> None:
     """Flag rows whose amount is above ``factor`` times their account's mean over every row
-    arrived up to the same instant (peers included); earlier flags never change. Each epoch
-    stores the running count and total of every account, built from the previous epoch's."""
-
-    def flag(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(F.col("account_id").isNotNull())
-        before = store.read_epoch("totals", TOTALS_SCHEMA, epoch - 1).select(
-            "_acct", F.col("n").alias("n0"), F.col("total").alias("t0"))
-        per_instant = rows.groupBy("account_id", "ingested_at").agg(
-            F.count(F.lit(1)).alias("_k"), F.sum("amount").cast(SUM_MONEY).alias("_s"))
-        counted = running_sum(per_instant, ["account_id"], [F.col("ingested_at")], "_k", "_kr",
-                              F.to_date("ingested_at"))
-        summed = running_sum(per_instant, ["account_id"], [F.col("ingested_at")], "_s", "_sr",
-                             F.to_date("ingested_at")).select("account_id", "ingested_at", "_sr")
-        prefix = counted.join(summed, ["account_id", "ingested_at"]).join(
-            before, (F.col("_acct") == F.col("account_id")), "left")
-        prefix = prefix.select(
-            "account_id", "ingested_at",
-            (F.coalesce("n0", F.lit(0)) + F.col("_kr")).cast("long").alias("n_so_far"),
-            (F.coalesce("t0", F.lit(0)) + F.col("_sr")).cast(SUM_MONEY).alias("t_so_far"),
-        )
-        judged = rows.join(prefix, ["account_id", "ingested_at"])
-        flagged = judged.where(
-            F.col("amount") * F.col("n_so_far").cast("decimal(20,0)") > F.lit(factor).cast("decimal(20,0)")
-            * F.col("t_so_far")
-        ).select("transaction_id", "account_id", "amount", "ingested_at", "n_so_far",
-                 (F.col("t_so_far").cast("double") / F.col("n_so_far")).alias("mean_so_far"))
-        store.write(flagged, "flags", epoch)
-        arrived = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")).select(
-            F.col("account_id").alias("_acct"), "n", "total")
-        running = before.select("_acct", F.col("n0").alias("n"), F.col("t0").alias("total")).unionByName(arrived)
-        totals = running.groupBy("_acct").agg(F.sum("n").cast("long").alias("n"),
-                                              F.sum("total").cast(SUM_MONEY).alias("total"))
-        store.write(totals.select(F.lit(False).alias("_acct_null"), "_acct", "n", "total"), "totals", epoch)
-
-    run_available(feed_stream(spark, source_dir), flag, checkpoint_dir, "anomaly_flags")
+    arrived up to the same instant (peers included); earlier flags never change.
+
+    The state store keeps count and total of every account, so a micro-batch touches only the
+    accounts that it delivers. Totals are whole cents, which Python adds up exactly.
+    """
+    def judge(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n_before, total_before = (state.get[0], int(state.get[1])) if state.exists else (0, 0)
+        rows = pd.concat(frames).sort_values("ingested_at", kind="stable")
+        cents = rows["cents"].to_numpy(object)
+        peers = rows["ingested_at"].searchsorted(rows["ingested_at"], side="right")
+        n, total = n_before + peers, total_before + cents.cumsum()[peers - 1]
+        state.update((int(n[-1]), str(total[-1])))
+        flagged = (cents * n.astype(object) > factor * total).astype(bool)
+        if flagged.any():
+            yield rows[flagged].drop(columns="cents").assign(
+                n_so_far=n[flagged], mean_so_far=[int(t) / 100 / int(k) for t, k in zip(total[flagged], n[flagged])])
+
+    arrived = feed_stream(spark, source_dir).where("account_id IS NOT NULL AND amount IS NOT NULL").select(
+        "transaction_id", "account_id", "amount", "ingested_at", (F.col("amount") * 100).cast("long").alias("cents"))
+    flags = arrived.groupBy("account_id").applyInPandasWithState(
+        judge, FLAG_SCHEMA, "n long, total string", "append", GroupStateTimeout.NoTimeout)
+    run_available(flags, lambda batch, epoch: store.write(batch, "flags", epoch), checkpoint_dir, "anomaly_flags")
 
 
 def anomaly_flags(store: EpochStore) -> DataFrame:
@@ -237,10 +224,11 @@ def late_tolerant_activity_stream(spark: SparkSession, source_dir: str, branches
         store.write(totals, "ontime", epoch)
         previous = store.read_epoch("marks", MARK_SCHEMA, epoch - 1).agg(F.max("mark")).first()[0]
         latest = batch.agg(F.max("ingested_at")).first()[0]
-        current = max(m for m in (previous, latest) if m is not None) if (previous or latest) else None
+        current = max((m for m in (previous, latest) if m is not None), default=None)
         store.write(spark.createDataFrame([(current,)], MARK_SCHEMA), "marks", epoch)
-        emit_closed_days(store, store.read_epoch("ontime", ACTIVITY_SCHEMA, epoch), epoch, previous, current,
-                         lateness_days)
+        if current is not None:
+            closed = _closed_between(store.read_epoch("ontime", ACTIVITY_SCHEMA, epoch), previous, current, lateness_days)
+            store.write(closed, "emitted", epoch)
 
     run_available(feed_stream(spark, source_dir), process, checkpoint_dir, "late_tolerant_activity")
 
@@ -254,38 +242,26 @@ def _add_totals(before: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def emit_closed_days(store: EpochStore, totals: DataFrame, epoch: int, previous, current,
-                     lateness_days: int) -> None:
-    """Emit the days whose close falls after ``previous`` and at or before ``current`` (all days
-    still open when ``current`` is None, as at the end of the input)."""
+def _closed_between(totals: DataFrame, previous, current, lateness_days: int) -> DataFrame:
+    """Days that close after ``previous`` and at or before ``current``; None for no such bound."""
     closes = _close_time(F.col("full_date"), lateness_days)
-    cond = F.lit(True)
-    if previous is not None:
-        cond = cond & (closes > wall_clock(previous))
-    if current is not None:
-        cond = cond & (closes <= wall_clock(current))
-    store.write(totals.where(cond), "emitted", epoch)
-
-
-FINAL_EPOCH = 1 << 40
-"""Epoch number under which the end of the input closes the remaining days."""
+    after = F.lit(True) if previous is None else closes > wall_clock(previous)
+    return totals.where(after if current is None else after & (closes <= wall_clock(current)))
 
 
-def finish_late_tolerant(store: EpochStore, lateness_days: int = 3) -> None:
-    """Close every remaining day at the end of the input."""
-    marks = store.read("marks", MARK_SCHEMA).where(F.col("epoch") < FINAL_EPOCH)
+def open_days(store: EpochStore, lateness_days: int = 3) -> DataFrame:
+    """Totals so far of the days that have not closed yet."""
+    marks = store.read("marks", MARK_SCHEMA)
     last = marks.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return
-    previous = store.read_epoch("marks", MARK_SCHEMA, last).first()["mark"]
-    emit_closed_days(store, store.read_epoch("ontime", ACTIVITY_SCHEMA, last), FINAL_EPOCH, previous, None,
-                     lateness_days)
+    last = -1 if last is None else last
+    mark = store.read_epoch("marks", MARK_SCHEMA, last).agg(F.max("mark")).first()[0]
+    return _closed_between(store.read_epoch("ontime", ACTIVITY_SCHEMA, last), mark, None, lateness_days)
 
 
-def late_tolerant_activity(store: EpochStore) -> DataFrame:
-    """Emitted day totals with the count of late rows per day and branch; days with only late
-    rows appear with zero totals."""
-    emitted = store.read("emitted", ACTIVITY_SCHEMA).drop("epoch")
+def late_tolerant_activity(store: EpochStore, lateness_days: int = 3) -> DataFrame:
+    """Totals of the emitted days and of those still open, with the count of late rows per day and
+    branch; days with only late rows appear with zero totals."""
+    emitted = store.read("emitted", ACTIVITY_SCHEMA).drop("epoch").unionByName(open_days(store, lateness_days))
     late = store.read("late_rows", LATE_ROW_SCHEMA).groupBy(*ACTIVITY_KEYS).agg(
         F.count(F.lit(1)).alias("late_rows"))
     zero = F.lit(0).cast(SUM_MONEY)

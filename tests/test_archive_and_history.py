@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import T0, accounts, customers, feed, table
 from strongroom.operators.archiving import account_balances, archive_closed_years
 from strongroom.operators.calendar import default_calendar
+from strongroom.operators.corrections import correct_transactions, posted_by_sequence
 from strongroom.operators.history import account_versions, take_in_records, transactions_with_past_owner
 from strongroom.plans.common import fresh_tables
 from strongroom.sources.published import PublishedTables
@@ -104,3 +105,19 @@ def test_transactions_keep_the_owner_of_their_time(spark):
     found = transactions_with_past_owner(rows, account_versions(accounts(spark), records), customers(spark)).orderBy("transaction_id").collect()
     assert [(r.version, r.customer_id, r.full_name) for r in found] == [
         (1, 1, "Ann Example"), (2, 2, "Bo Example"), (4, None, None), (None,) * 3, (None,) * 3, (None,) * 3, (1, 2, "Bo Example")]
+
+
+def test_corrections_change_only_what_was_delivered_again(spark):
+    rows = [{"transaction_id": "a", "amount": 10}, {"transaction_id": "b", "amount": 1}, {"transaction_id": "c", "account_id": 2, "amount": 4},
+            {"transaction_id": "d", "account_id": 3}]
+    again = [{"transaction_id": "a", "amount": 30, "account_id": 2, "txn_seq": 1}, {"transaction_id": "d", "account_id": 3, "txn_seq": 4}]
+    first = feed(spark, rows)
+    later = feed(spark, [{**row, "ingested_at": T0 + dt.timedelta(days=9), "execution_timestamp": T0 + dt.timedelta(minutes=at)} for row, at in zip(again, (0, 3))])
+    tables = fresh_tables(spark, "corrections")
+    tables.publish("start", {"ledger": [tables.write(posted_by_sequence(first))]})
+    found = [tuple(r) for r in correct_transactions(tables, first.unionByName(later)).collect()]
+    assert found == [("a", 1, 2, "Deposit", "Deposit", 10, 30, 10, 30)]
+    for _ in range(2):
+        ledger = {r.transaction_id: (r.account_id, r.post_transaction_balance) for r in tables.read("ledger").collect()}
+        assert ledger == {"a": (2, 30), "b": (1, 1), "c": (2, 34), "d": (3, 1)}
+        assert correct_transactions(tables, first.unionByName(later)).count() == 0

@@ -126,3 +126,19 @@ def test_earliest_copy_wins(spark):
             {"transaction_id": "x", "amount": 2, "ingested_at": dt.datetime(2024, 1, 1)}]
     got = balances.earliest_copies(feed(spark, rows)).collect()
     assert [(r.transaction_id, r.amount) for r in got] == [("x", Decimal("2.00"))]
+
+
+def test_ties_post_by_id_then_branch_and_day(spark):
+    at = dt.datetime(2024, 5, 1)
+    same = {"txn_seq": 1, "ingested_at": at, "transaction_id": "x"}
+    rows = feed(spark, [{**same, "branch_id": 2, "amount": 1}, {**same, "branch_id": 1, "amount": 7, "transaction_type": "Fee"},
+                        {**same, "branch_id": 1, "date_id": None, "amount": 20}])
+    found = balances.post_balances(rows).collect()
+    assert {r.amount: r.post_transaction_balance for r in found} == {20: 20, 7: 13, 1: 14}
+
+
+def test_arrivals_of_one_instant_post_by_sequence_and_id(spark):
+    at = {"txn_seq": 5, "ingested_at": dt.datetime(2024, 5, 1)}
+    arrivals = feed(spark, [{**at, "transaction_id": "b", "amount": 9}, {**at, "transaction_id": "a", "amount": 5, "transaction_type": "Fee"}])
+    found = balances.incremental_posting(feed(spark, [{"transaction_id": "old", "amount": 0}]), arrivals).collect()
+    assert {r.transaction_id: r.post_transaction_balance for r in found} == {"a": -5, "b": 4}

@@ -73,6 +73,9 @@ def test_conform_types_nulls_only_oversized_money(spark):
     assert quality.conform_types(rows).columns[-1] == "txn_seq"
 
 
+LOADED_AT = "2026-01-01 00:00:00"
+
+
 def _batches(spark, facts):
     return {"dim_branches": branches(spark), "dim_customers": customers(spark), "dim_accounts": accounts(spark),
             "transaction_feed": facts}
@@ -80,7 +83,7 @@ def _batches(spark, facts):
 
 def test_one_orphan_rejects_the_whole_load_and_writes_nothing(spark):
     wh = fresh_warehouse(spark, "test_reject")
-    report = loading.load_star_schema(_batches(spark, feed(spark, [{}, {"account_id": 99}])), default_calendar(spark), wh)
+    report = loading.load_star_schema(_batches(spark, feed(spark, [{}, {"account_id": 99}])), default_calendar(spark), wh, LOADED_AT)
     assert {r.status for r in report.collect()} == {"rejected"}
     assert not any(wh.exists(t) for t in ("dim_branches", "fact_transactions"))
 
@@ -88,12 +91,24 @@ def test_one_orphan_rejects_the_whole_load_and_writes_nothing(spark):
 def test_clean_load_writes_all_tables_with_balances(spark):
     wh = fresh_warehouse(spark, "test_load")
     report = loading.load_star_schema(_batches(spark, feed(spark, [{"amount": 10}, {"amount": 3, "transaction_type": "Fee"}])),
-                                      default_calendar(spark), wh)
+                                      default_calendar(spark), wh, LOADED_AT)
     assert {r.status for r in report.collect()} == {"loaded"}
     assert sorted(r.post_transaction_balance for r in wh.table("fact_transactions").collect()) == [
         Decimal("7.00"), Decimal("10.00")]
 
 
+def test_a_load_fills_omitted_columns_with_their_defaults(spark):
+    wh, batches = fresh_warehouse(spark, "test_load"), _batches(spark, feed(spark, [{}, {}]).drop("transaction_id", "execution_timestamp"))
+    batches["dim_customers"] = batches["dim_customers"].drop("created_at", "risk_tier")
+    batches["dim_accounts"] = batches["dim_accounts"].drop("is_active")
+    report = loading.load_star_schema(batches, default_calendar(spark), wh, LOADED_AT)
+    assert {r.status for r in report.collect()} == {"loaded"}
+    assert {(r.risk_tier, str(r.created_at)) for r in wh.table("dim_customers").collect()} == {("Low", LOADED_AT)}
+    assert all(r.is_active for r in wh.table("dim_accounts").collect())
+    facts = wh.table("fact_transactions").collect()
+    assert len({r.transaction_id for r in facts}) == 2 and {str(r.execution_timestamp) for r in facts} == {LOADED_AT}
+
+
 def test_quarantine_keeps_the_law_and_judges_parents_first(spark):
     dims = accounts(spark, [(1, 1, "Checking", True, None), (2, 2, "Savings", True, dt.date(2024, 1, 1))])
     same = {"account_id": 2, "transaction_id": "dup", "txn_seq": 50, "execution_timestamp": dt.datetime(2024, 3, 1, 12)}

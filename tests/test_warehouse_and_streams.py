@@ -166,7 +166,7 @@ def test_a_balance_beyond_its_digits_stops_the_load_before_any_write(spark):
     batches = {"dim_branches": branches(spark), "dim_customers": customers(spark), "dim_accounts": accounts(spark),
                "transaction_feed": rows}
     with pytest.raises(UnfitBalance):
-        load_star_schema(batches, default_calendar(spark), wh)
+        load_star_schema(batches, default_calendar(spark), wh, "2026-01-01 00:00:00")
     assert not wh.exists("dim_branches")
 
 
@@ -178,3 +178,31 @@ def test_reports_keep_their_name_when_they_run_again(spark, sf0001):
     assert first == again == spark.table("strongroom_reports.mvw_transaction_anomalies").count()
     alerts = reports.salami_slicing_alerts_job(spark, sf0001).count()
     assert alerts == spark.table("strongroom_reports.vw_salami_slicing_alerts").count() > 0
+
+
+def test_anomaly_flags_rest_on_what_arrived_so_far(spark):
+    base = dt.datetime(2024, 3, 1)
+    rows = [(1, 10, 0), (1, 10, 1), (1, 100, 2), (1, 10, 2), (2, 9, 3), (1, 500, 3), (1, 100, 4), (None, 999, 4), (2, 1, 5)]
+    df = feed(spark, [{"account_id": a, "amount": m, "ingested_at": base + dt.timedelta(hours=h)} for a, m, h in rows])
+    work = new_run_dir(spark, "test_flags")
+    store = EpochStore(spark, f"{work}/store")
+    for low, high in ((0, 3), (3, 6)):
+        _stage(df, f"{work}/source", base + dt.timedelta(hours=low), base + dt.timedelta(hours=high))
+        jobs.anomaly_flag_stream(spark, f"{work}/source", store, f"{work}/cp")
+    found = {(r.transaction_id, r.n_so_far, r.mean_so_far) for r in jobs.anomaly_flags(store).collect()}
+    assert found == {("t00002", 4, 32.5), ("t00005", 5, 126.0)}
+
+
+def test_a_day_is_emitted_once_however_often_the_stream_runs(spark):
+    base = dt.datetime(2024, 3, 1)
+    df = feed(spark, [{"date_id": 20240301, "ingested_at": base}, {"date_id": 20240301, "ingested_at": base + dt.timedelta(days=1)},
+                      {"date_id": 20240309, "ingested_at": base + dt.timedelta(days=8)}, {"date_id": 20240301, "ingested_at": base + dt.timedelta(days=9)}])
+    work = new_run_dir(spark, "test_late")
+    store = EpochStore(spark, f"{work}/store")
+    seen = []
+    for low, high in ((0, 1), (1, 2), (2, 9), (9, 10)):
+        _stage(df, f"{work}/source", base + dt.timedelta(days=low), base + dt.timedelta(days=high))
+        jobs.late_tolerant_activity_stream(spark, f"{work}/source", branches(spark), default_calendar(spark), store, f"{work}/cp")
+        seen.append(sorted((r.full_date.day, r.total_transactions, r.late_rows) for r in jobs.late_tolerant_activity(store).collect()))
+    assert seen == [[(1, 1, 0)], [(1, 2, 0)], [(1, 2, 0), (9, 1, 0)], [(1, 2, 1), (9, 1, 0)]]
+    assert [r.full_date.day for r in store.read("emitted", jobs.ACTIVITY_SCHEMA).collect()] == [1]
