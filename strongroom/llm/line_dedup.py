@@ -17,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.text import chunks, mixed, text_bytes
@@ -30,6 +31,8 @@ PASSAGE_WORDS = 51
 RUN_WORDS = 32
 """Shorter ones stay, unless they are three whole lines."""
 
+CHUNK_BYTES = 3_000_000
+
 _STEP = PASSAGE_WORDS - RUN_WORDS + 1  # of so many neighbouring runs, the one with the lowest hash is taken
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = mixed(np.arange(256, dtype=np.uint64))
@@ -88,19 +91,38 @@ def _find(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return keys, owner, first - begin[owner], last - begin[owner]
 
 
+def _places(batch: pa.RecordBatch) -> np.ndarray:
+    """Place of every document in the order of id and version, the same for equal ones."""
+    ids = pa.Table.from_batches([batch.select(["doc_id", "version"])]).combine_chunks()
+    order = pc.sort_indices(ids, [("doc_id", "ascending"), ("version", "ascending")], null_placement="at_start")
+    numbers = np.stack([ids[name].combine_chunks().dictionary_encode("encode").indices.take(order).to_numpy() for name in ids.column_names])
+    places = np.empty(len(order), np.int64)
+    places[order.to_numpy()] = np.cumsum((np.diff(numbers, prepend=-1) != 0).any(axis=0))
+    return places
+
+
 def _windows(documents: DataFrame) -> DataFrame:
-    """One row per window: hash, doc_id, version, and words (the first one's number << 32 | the last one's)."""
+    """One row per window: hash, doc_id, version, words (the first one's number << 32 | the last one's) and ``repeats``.
+
+    ``repeats`` tells that another document of the same chunk comes first, which settles the matter.
+    So a window that very many documents share has few rows whose first place is yet to be found.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, size=3_000_000):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             keys, owner, first, last = _find(text_bytes(batch))
+            words, places = first << 32 | last, _places(batch)[owner]
+            order = np.lexsort((words, places, keys))
+            starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+            repeats = np.empty(len(keys), bool)
+            repeats[order] = places[order] != np.repeat(places[order[starts]], np.diff(np.append(starts, len(keys))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), batch["doc_id"].take(pa.array(owner)), batch["version"].take(pa.array(owner)),
-                 pa.array(first << 32 | last)], ["window", "doc_id", "version", "words"])
+                 pa.array(words), pa.array(repeats)], ["window", "doc_id", "version", "words", "repeats"])
 
     return documents.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text")).mapInArrow(
-        find, f"window long, doc_id {kind}, version long, words long")
+        find, f"window long, doc_id {kind}, version long, words long, repeats boolean")
 
 
 def _without(text: bytes | None, repeats: list | None) -> tuple[bytes, int] | None:
@@ -137,13 +159,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     with the same id and text count as one document. A column named ``n_removed_lines`` in the
     input is replaced.
     """
-    windows = _windows(documents)
-    kept = windows.groupBy("window").agg(
-        F.min(F.struct("doc_id", "version", "words")).alias("kept"), F.count(F.lit(1)).alias("copies")
-    ).where("copies > 1").drop("copies")
-    same_document = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
+    settled = F.when(F.col("repeats"), F.xxhash64("doc_id", "version", "words"))  # apart from the windows yet to be compared
+    order = Window.partitionBy("window", settled).orderBy("doc_id", "version", "words")
+    windows = _windows(documents).withColumn("kept", F.first(F.struct("doc_id", "version", "words")).over(order))
+    same_document = ~F.col("repeats") & F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
     first, last = (lambda words: F.shiftright(words, 32)), (lambda words: F.col(words).bitwiseAND(F.lit((1 << 32) - 1)))
-    cuts = windows.join(kept, "window").where(~same_document | (F.col("words") > F.col("kept.words"))).select(
+    cuts = windows.where(~same_document | (F.col("words") > F.col("kept.words"))).select(
         "doc_id", "version", F.struct(
             F.when(same_document, F.greatest(first("words"), last("kept.words") + 1)).otherwise(first("words")).alias("first"),
             last("words").alias("last")).alias("repeat")
