@@ -7,8 +7,9 @@ count one unseen case more, so that nothing has a probability of zero.
 
 Documents are numbered once, in blocks. A block asks for the count of each of its words and pairs
 once, however often it holds them: questions go as packed arrays to the range of hashes they fall
-into, where all blocks' counts are added up, and the answers go back. The model is stored as
-tables of words, pairs and weights.
+into, where all blocks' counts are added up, and the answers go back. The backoff weights follow the
+same way. So the model is stored in parts, by block and range; tables of its words, pairs and
+weights are made from these when they are read.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +57,14 @@ class KatzModel(NamedTuple):
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values with bytes of the same place together, without the high places that are 0 in all; their number leads."""
+    """Compressed 64-bit values, bytes of the same place together, without the high places that are 0 in all; their number leads."""
     values = values.view(np.uint64)
     places = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
-    return bytes([places]) + values.view(np.uint8).reshape(-1, 8).T[:places].tobytes()
+    return zstandard.compress(bytes([places]) + values.view(np.uint8).reshape(-1, 8).T[:places].tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    data = zstandard.decompress(data)
     own = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
     values = np.zeros((own.shape[1], 8), np.uint8)
     values[:, :data[0]] = own.T
@@ -125,13 +128,22 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _questions(block: int, pairs: bool, keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> Iterator[dict]:
-    """Sorted hashes and the block's own counts, cut at the borders of the ranges."""
+def _ranges(keys: np.ndarray, n_ranges: int) -> Iterator[tuple[int, slice]]:
+    """The ranges that sorted hashes fall into, and where each begins and ends."""
     place = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(place, prepend=np.uint64(n_ranges)))
     for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-        yield {"block": block, "pairs": pairs, "range": int(place[start]), "counts": _packed(counts[start:stop]),
-               "keys": _packed(np.diff(keys[start:stop], prepend=np.uint64(0)))}
+        yield int(place[start]), slice(start, stop)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _questions(block: int, pairs: bool, keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> Iterator[dict]:
+    """Sorted hashes and the block's own counts, cut at the borders of the ranges."""
+    for place, own in _ranges(keys, n_ranges):
+        yield {"block": block, "pairs": pairs, "range": place, "counts": _packed(counts[own]), "keys": _packed_keys(keys[own])}
 
 
 _QUESTION = pa.schema([("block", pa.int64()), ("pairs", pa.bool_()), ("range", pa.int64()), ("keys", pa.binary()),
@@ -232,44 +244,49 @@ def train(blocks: DataFrame) -> KatzModel:
                 [pa.array(terms[first]), pa.array(terms[word]), pa.array(n_pair[pairs]), pa.array(n[first]), pa.array(n[word])],
                 ["first", "word", "n", "n_first", "n_word"])
 
-    stored = staged(blocks.join(_answered(counts), "block").mapInArrow(
-        store, "first long, word long, n long, n_first long, n_word long"), "language-model")
+    stored = blocks.join(_answered(counts), "block").mapInArrow(store, "first long, word long, n long, n_first long, n_word long")
     alone = float(total + 1)
     words = stored.where("first IS NULL").select("word", "n", (_discounted_column("n", word_shares) / alone).alias("p"))
     pairs = stored.where("first IS NOT NULL").withColumn("p", _discounted_column("n", pair_shares) / (F.col("n_first") + 1))
-    backoff = staged(pairs.groupBy("first").agg(
-        ((1 - F.sum("p")) / (1 - F.sum(_discounted_column("n_word", word_shares) / alone))).alias("weight")), "backoff-weights")
+    backoff = pairs.groupBy("first").agg(
+        ((1 - F.sum("p")) / (1 - F.sum(_discounted_column("n_word", word_shares) / alone))).alias("weight"))
     return KatzModel(words, pairs.select("first", "word", "p"), backoff, (1 + freed) / alone, total, vocabulary,
                      word_shares, pair_shares, counts)
 
 
-def _block_weights(blocks: DataFrame, backoff: DataFrame) -> DataFrame:
-    """block, weights: for each range, the backoff weight of each of the block's words; 1 if it starts no stored pair."""
-    n_ranges = _n_ranges(blocks)
+def _backoff_weights(parts: DataFrame, n_ranges: int) -> DataFrame:
+    """block, weights: for each range, the backoff weights that the block asks for; 1 where no stored pair begins.
 
+    ``parts`` holds per block what the pairs that it stores take from the probability after their
+    first word, by themselves (``taken``) and as single words (``alone``).
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            terms = _unpacked_keys(row["terms"])
-            yield pa.RecordBatch.from_pylist(
-                list(_questions(row["block"], False, terms, np.zeros(len(terms), np.int64), n_ranges)), schema=_QUESTION
-            ).select(["block", "range", "keys"])
-
-    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-        keys = np.append(known["first"].to_numpy().view(np.uint64), np.uint64(2 ** 64 - 1))
-        order = np.argsort(keys)
-        keys, weights = keys[order], np.append(known["weight"].to_numpy(), 1.0)[order]
+            first, asked = _unpacked_keys(row["first"]), _unpacked_keys(row["asked"])
+            taken, alone = (_unpacked(row[name], np.float64) for name in ("taken", "alone"))
+            own, wanted = dict(_ranges(first, n_ranges)), dict(_ranges(asked, n_ranges))
+            none = slice(0, 0)
+            yield pa.RecordBatch.from_pylist([{
+                "block": row["block"], "range": place, "asked": _packed_keys(asked[wanted.get(place, none)]),
+                "first": _packed_keys(first[own.get(place, none)]), "taken": _packed(taken[own.get(place, none)]),
+                "alone": _packed(alone[own.get(place, none)])} for place in sorted({*own, *wanted})], schema=pa.schema([
+                    ("block", pa.int64()), ("range", pa.int64()), *((name, pa.binary()) for name in ("asked", "first", "taken", "alone"))]))
+
+    def answer(questions: pa.Table) -> pa.Table:
+        keys, place = np.unique(np.concatenate(list(map(_unpacked_keys, questions["first"].to_pylist()))), return_inverse=True)
+        taken, alone = (np.bincount(place, np.concatenate([_unpacked(data, np.float64) for data in questions[name].to_pylist()]), len(keys))
+                        for name in ("taken", "alone"))
+        weights, keys = np.append((1 - taken) / (1 - alone), 1.0), np.append(keys, np.uint64(2 ** 64 - 1))
         found = []
-        for data in questions["keys"].to_pylist():
-            asked = _unpacked_keys(data)
+        for asked in map(_unpacked_keys, questions["asked"].to_pylist()):
             at = np.searchsorted(keys, asked)
             found.append(_packed(np.where(keys[at] == asked, weights[at], 1.0)))
-        return pa.Table.from_arrays([questions["block"], questions["range"], pa.array(found, pa.binary())],
-                                    ["block", "range", "weights"])
+        return pa.Table.from_arrays([questions["block"], questions["range"], pa.array(found, pa.binary())], ["block", "range", "weights"])
 
-    place = F.shiftrightunsigned(F.shiftrightunsigned("first", 32) * n_ranges, 32)
-    answers = blocks.select("block", "terms").mapInArrow(ask, "block long, range long, keys binary").groupBy("range").cogroup(
-        backoff.withColumn("range", place).groupBy("range")).applyInArrow(answer, "block long, range long, weights binary")
-    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "weights"))).alias("weights"))
+    asked = parts.select("block", "asked", "first", "taken", "alone").mapInArrow(
+        ask, "block long, range long, asked binary, first binary, taken binary, alone binary")
+    return asked.groupBy("range").applyInArrow(answer, "block long, range long, weights binary").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("range", "weights"))).alias("weights"))
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -288,22 +305,43 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     doc_id = to_arrow_type(documents.schema["doc_id"].dataType)
 
+    numbers = ("lengths", "n_known", "base_score", "score", "texts", "askers", "asked", "first", "taken", "alone")
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores blocks but for the weights, and tells which weights each text still needs."""
         for row in _rows(batches):
             block = _Block(row)
-            n, n_pair = _answers(row, False)[0], _answers(row, True)[0]
-            weights = np.concatenate([_unpacked(part["weights"], np.float64) for part in row["weights"]])
+            n, (n_pair, own_pair) = _answers(row, False)[0], _answers(row, True)
             alone = np.where(n > 0, _discounted(n, word_shares) / (total + 1), unknown)
-            p = np.where(n_pair > 0, _discounted(n_pair, pair_shares) / (n[block.first] + 1),
-                         weights[block.first] * alone[block.word])
+            after = _discounted(n_pair, pair_shares) / (n[block.first] + 1)
             starts = np.cumsum(block.lengths) - block.lengths
-            base = np.log10((n + 1) / (total + vocabulary + 1))
+            backs_off = n_pair[block.pair] == 0
+            texts = np.repeat(np.arange(len(starts)), block.lengths)[backs_off]
+            asked, askers = np.unique(block.first[block.pair[backs_off]], return_inverse=True)
+            pairs = np.flatnonzero(own_pair & (n_pair > 0))
+            first = np.unique(block.first[pairs])
+            values = (
+                block.lengths, np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts),
+                np.add.reduceat(np.log10((n + 1) / (total + vocabulary + 1))[block.tokens], starts),
+                np.add.reduceat(np.log10(np.where(n_pair > 0, after, alone[block.word]))[block.pair], starts), texts, askers,
+                np.diff(block.terms[asked], prepend=np.uint64(0)), np.diff(block.terms[first], prepend=np.uint64(0)),
+                np.bincount(block.first[pairs], after[pairs], len(n))[first], np.bincount(block.first[pairs], alone[block.word[pairs]], len(n))[first])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["block"]]), pa.array([row["doc_ids"]], pa.list_(doc_id)), pa.array([row["held_out"]], pa.list_(pa.bool_())),
+                 *(pa.array([_packed(column)], pa.binary()) for column in values)], ["block", "doc_ids", "held_out", *numbers])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            lengths, n_known, texts, askers = (_unpacked(row[name]) for name in ("lengths", "n_known", "texts", "askers"))
+            weights = np.concatenate([np.zeros(0), *(_unpacked(part["weights"], np.float64) for part in row["weights"] or ())])
+            backed_off = np.bincount(texts, np.log10(weights)[askers], len(lengths))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], doc_id), pa.array(row["held_out"], pa.bool_()), pa.array(block.lengths),
-                 pa.array(np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts)),
-                 pa.array(np.full(len(starts), total, np.int64)), pa.array(np.add.reduceat(base[block.tokens], starts)),
-                 pa.array(np.add.reduceat(np.log10(p)[block.pair], starts))],
+                [pa.array(row["doc_ids"], doc_id), pa.array(row["held_out"], pa.bool_()), pa.array(lengths), pa.array(n_known),
+                 pa.array(np.full(len(lengths), total, np.int64)), pa.array(_unpacked(row["base_score"], np.float64)),
+                 pa.array(_unpacked(row["score"], np.float64) + backed_off)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.join(_answered(model.counts), "block").join(_block_weights(blocks, model.backoff), "block").mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    parts = staged(blocks.join(_answered(model.counts), "block").mapInArrow(
+        score, f"block long, doc_ids array<{kind}>, held_out array<boolean>, " + ", ".join(f"{name} binary" for name in numbers)), "scored-blocks")
+    return parts.drop("asked", "first", "taken", "alone").join(_backoff_weights(parts, _n_ranges(blocks)), "block", "left").mapInArrow(
+        finish, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
