@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.ids import WHOLE_ROW_JSON
+from strongroom.functions.money import signed_amount
 from strongroom.operators import quality
 from strongroom.operators.balances import post_balances
-from strongroom.schemas import MONEY, RULES, WAREHOUSE_SCHEMAS, TableRules
+from strongroom.schemas import MONEY, MONEY_INTEGER_DIGITS, RULES, WAREHOUSE_SCHEMAS, TableRules
 from strongroom.session import staged
 from strongroom.sources.warehouse import Warehouse
 
@@ -56,6 +57,30 @@ def posted_fact(feed: DataFrame) -> DataFrame:
     unfit = posted_balance_findings(posted).first()
     if unfit is not None:
         raise UnfitBalance(f"balance of transaction {unfit['key_value']} breaks the rule {unfit['rule']}")
+    return _typed_fact(posted)
+
+
+def _fitting_balances(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows of a judged feed with their balances, and the feed judged anew.
+
+    A transaction that takes its account's balance beyond what the fact can hold is set aside like any
+    bad row, and the account's others are posted without it, until all balances fit.
+    """
+    good = judged.where(F.size("reasons") == 0).drop("reasons")
+    balance = "post_transaction_balance"
+    limit = F.lit(10 ** MONEY_INTEGER_DIGITS)
+    breaks = (F.abs(F.col(balance)) >= limit) & (F.abs(F.col(balance) - signed_amount()) < limit)
+    posted = staged(post_balances(good), "posted-feed")
+    while not (breaking := posted.where(breaks)).isEmpty():
+        rejected = breaking.drop(balance).withColumn("reasons", F.array(F.lit(f"numeric_overflow:{balance}")))
+        kept = posted.where(~breaks).drop(balance)
+        judged = staged(judged.where(F.size("reasons") > 0).unionByName(rejected).unionByName(
+            kept.withColumn("reasons", F.array().cast("array<string>"))), "load-judged-balances")
+        posted = staged(post_balances(kept), "posted-feed")
+    return posted, judged
+
+
+def _typed_fact(posted: DataFrame) -> DataFrame:
     return posted.select(
         "transaction_id", "account_id", "branch_id", "date_id", "transaction_type",
         F.col("amount").cast(MONEY).alias("amount"),
@@ -208,13 +233,14 @@ def quarantine_load(batches: dict[str, DataFrame], calendar: DataFrame, wh: Ware
             parents = {"account_id": good["dim_accounts"], "branch_id": good["dim_branches"], "date_id": calendar}
         judged[name] = staged(judge_rows(inputs[name], RULES[name], parents), f"load-judged-{name}")
         good[name] = judged[name].where(F.size("reasons") == 0).drop("reasons")
+    posted, judged["transaction_feed"] = _fitting_balances(judged["transaction_feed"])
 
     outputs = {
         "dim_branches": _typed_dimension(good["dim_branches"], "dim_branches"),
         "dim_customers": _typed_dimension(good["dim_customers"], "dim_customers"),
         "dim_accounts": _typed_dimension(good["dim_accounts"], "dim_accounts"),
         "dim_date": calendar,
-        "fact_transactions": posted_fact(good["transaction_feed"]).select(*LOADED_FACT_COLUMNS),
+        "fact_transactions": _typed_fact(posted).select(*LOADED_FACT_COLUMNS),
         QUARANTINE: reduce(DataFrame.unionByName, [
             judged[n].where(F.size("reasons") > 0).select(
                 F.lit(TARGET_OF[n]).alias("table_name"),

@@ -31,6 +31,7 @@ from strongroom.operators.balances import first_copy
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
 from strongroom.schemas import LANDING_SCHEMAS, MONEY, SUM_MONEY
+from strongroom.session import staged
 from strongroom.streaming.feed import feed_stream, run_available
 from strongroom.streaming.store import EpochStore
 
@@ -147,6 +148,29 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+def judge_first_copies(rows: DataFrame, accounts: DataFrame, branches: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``rows`` with ``reasons``: the load rules that each breaks, empty when it may enter the fact."""
+    acct = accounts.select("account_id").distinct().withColumn("_a", F.lit(True))
+    branch = branches.select("branch_id").distinct().withColumn("_b", F.lit(True))
+    days = calendar.select("date_id").withColumn("_d", F.lit(True))
+    j = rows.join(acct, "account_id", "left").join(branch, "branch_id", "left").join(days, "date_id", "left")
+    reasons = F.filter(F.array(
+        F.when(F.col("transaction_type").isNull(), F.lit("not_null:transaction_type")),
+        F.when(F.col("amount").isNull(), F.lit("not_null:amount")),
+        F.when(money_overflow("amount"), F.lit("numeric_overflow:amount")),
+        F.when(length_violation("transaction_type", 30), F.lit("length:transaction_type")),
+        F.when(F.col("account_id").isNull() | F.col("_a").isNull(), F.lit("foreign_key:account_id")),
+        F.when(F.col("branch_id").isNull() | F.col("_b").isNull(), F.lit("foreign_key:branch_id")),
+        F.when(F.col("date_id").isNull() | F.col("_d").isNull(), F.lit("foreign_key:date_id")),
+    ), lambda x: x.isNotNull())
+    return j.select(*rows.columns, reasons.alias("reasons"))
+
+
+def _as_facts(judged: DataFrame) -> DataFrame:
+    """The rows without a reason against them, with the fact's types."""
+    return judged.where(F.size("reasons") == 0).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+
+
 def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, branches: DataFrame,
                   calendar: DataFrame, store: EpochStore, checkpoint_dir: str) -> None:
     """Append the first copy of every transaction to the fact when it passes the load rules,
@@ -157,9 +181,6 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
     the latest micro-batch that delivered the transaction: it is new when these are the same,
     however late or early it says it arrived.
     """
-    acct = accounts.select("account_id").distinct().withColumn("_a", F.lit(True))
-    branch = branches.select("branch_id").distinct().withColumn("_b", F.lit(True))
-    days = calendar.select("date_id").withColumn("_d", F.lit(True))
     raw = feed_stream(spark, source_dir).where(F.col("transaction_id").isNotNull())
     cols = [c for c in raw.columns if c != "transaction_id"]
     firsts = raw.withColumn("_batch", F.current_timestamp()).groupBy("transaction_id").agg(
@@ -168,30 +189,41 @@ def ingest_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, bra
     def ingest(batch: DataFrame, epoch: int) -> None:
         fresh = batch.where("_since = _latest").select(
             "transaction_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).checkpoint()
-        j = fresh.join(acct, "account_id", "left").join(branch, "branch_id", "left").join(days, "date_id", "left")
-        reasons = F.filter(F.array(
-            F.when(F.col("transaction_type").isNull(), F.lit("not_null:transaction_type")),
-            F.when(F.col("amount").isNull(), F.lit("not_null:amount")),
-            F.when(money_overflow("amount"), F.lit("numeric_overflow:amount")),
-            F.when(length_violation("transaction_type", 30), F.lit("length:transaction_type")),
-            F.when(F.col("account_id").isNull() | F.col("_a").isNull(), F.lit("foreign_key:account_id")),
-            F.when(F.col("branch_id").isNull() | F.col("_b").isNull(), F.lit("foreign_key:branch_id")),
-            F.when(F.col("date_id").isNull() | F.col("_d").isNull(), F.lit("foreign_key:date_id")),
-        ), lambda x: x.isNotNull())
-        judged = j.withColumn("reasons", reasons)
-        good = judged.where(F.size("reasons") == 0).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
-        bad = judged.where(F.size("reasons") > 0).select(
+        judged = judge_first_copies(fresh, accounts, branches, calendar)
+        store.write(_as_facts(judged), "fact", epoch)
+        store.write(judged.where(F.size("reasons") > 0).select(
             "transaction_id", "reasons",
-            F.to_json(F.struct(*[F.col(c) for c in ["transaction_id", *cols]]), WHOLE_ROW_JSON).alias("row_json"))
-        store.write(good, "fact", epoch)
-        store.write(bad, "quarantine", epoch)
+            F.to_json(F.struct(*[F.col(c) for c in ["transaction_id", *cols]]), WHOLE_ROW_JSON).alias("row_json")), "quarantine", epoch)
 
     run_available(firsts, ingest, checkpoint_dir, "ingest", output_mode="update")
 
 
 def ingested_fact(store: EpochStore) -> DataFrame:
-    return store.read("fact", FACT_SCHEMA).drop("epoch")
+    """All transactions in the fact, those loaded from the quarantine included."""
+    return store.read("fact", FACT_SCHEMA).unionByName(store.read("replayed", FACT_SCHEMA)).drop("epoch")
+
+
+def quarantined(store: EpochStore) -> DataFrame:
+    """The transactions that wait in the quarantine, with the values of their first copies."""
+    waiting = store.read("quarantine", QUARANTINE_SCHEMA).join(
+        store.read("replayed", FACT_SCHEMA).select("transaction_id"), "transaction_id", "left_anti")
+    return waiting.select(F.from_json("row_json", LANDING_SCHEMAS["transaction_feed"], WHOLE_ROW_JSON).alias("row")).select("row.*")
+
+
+def replay_quarantine(store: EpochStore, accounts: DataFrame, branches: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Load quarantined transactions that pass the rules by now, as after missing parents arrived.
+
+    Returns every transaction that waited, with ``loaded``. One write moves the cured ones: from then
+    on they count as part of the fact and no longer as waiting, so neither a stop nor a second
+    replay can load one twice.
+    """
+    waiting = staged(quarantined(store), "quarantine")
+    cured = staged(_as_facts(judge_first_copies(waiting, accounts, branches, calendar)), "cured-transactions")
+    last = store.read("replayed", FACT_SCHEMA).agg(F.max("epoch")).first()[0]
+    if not cured.isEmpty():
+        store.write(cured, "replayed", 0 if last is None else last + 1)
+    return waiting.join(cured.select("transaction_id", F.lit(True).alias("loaded")), "transaction_id", "left").select(
+        *[c for c in waiting.columns if c != "ingested_at"], F.coalesce("loaded", F.lit(False)).alias("loaded"))
 
 
 LATE_ROW_SCHEMA = T.StructType(list(LANDING_SCHEMAS["transaction_feed"].fields) + [

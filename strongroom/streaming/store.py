@@ -28,20 +28,20 @@ class EpochStore:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={int(epoch)}")
 
     def read_epoch(self, name: str, schema: T.StructType, epoch: int) -> DataFrame:
-        """Rows one epoch stored (empty when it stored none), without the ``epoch`` column."""
+        """Rows that one epoch stored, without the ``epoch`` column; none before the first epoch. A
+        missing epoch is an error, as going on without its state would give wrong totals."""
         if epoch < 0:
             return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path(name)}/epoch={int(epoch)}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/epoch={int(epoch)}")
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Rows of every stored epoch (``before``: only earlier epochs), with their ``epoch``."""
         full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType(), True)])
         try:
             df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
         if before is not None:
             df = df.where(F.col("epoch") < F.lit(int(before)))

@@ -159,3 +159,14 @@ def test_stopped_load_rerun_equals_one_uninterrupted_load(spark):
     for t in targets:
         assert sorted(map(tuple, resumed.table(t).collect())) == sorted(map(tuple, once.table(t).collect())), t
     assert resumed.count("fact_transactions") == 2 and resumed.count("quarantine") == 2
+
+
+def test_a_balance_that_does_not_fit_is_quarantined_and_the_rest_loads(spark):
+    wh = fresh_warehouse(spark, "test_balance")
+    rows = feed(spark, [{"amount": "9000000000000.00"}, {"amount": "9000000000000.00"}, {"amount": 5}, {"account_id": 2, "amount": 3}])
+    report = {r.table_name: r for r in loading.quarantine_load(_batches(spark, rows), default_calendar(spark), wh, "l1").collect()}
+    fact = report["fact_transactions"]
+    assert (fact.rows_in, fact.rows_loaded, fact.rows_quarantined) == (4, 3, 1)
+    assert {r.transaction_id: r.post_transaction_balance for r in wh.table("fact_transactions").collect()} == {
+        "t00000": Decimal("9000000000000.00"), "t00002": Decimal("9000000000005.00"), "t00003": Decimal("3.00")}
+    assert {tuple(r.reasons) for r in wh.table("quarantine").collect()} == {("numeric_overflow:post_transaction_balance",)}

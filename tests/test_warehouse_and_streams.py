@@ -206,3 +206,23 @@ def test_a_day_is_emitted_once_however_often_the_stream_runs(spark):
         seen.append(sorted((r.full_date.day, r.total_transactions, r.late_rows) for r in jobs.late_tolerant_activity(store).collect()))
     assert seen == [[(1, 1, 0)], [(1, 2, 0)], [(1, 2, 0), (9, 1, 0)], [(1, 2, 1), (9, 1, 0)]]
     assert [r.full_date.day for r in store.read("emitted", jobs.ACTIVITY_SCHEMA).collect()] == [1]
+
+
+def test_quarantined_rows_load_once_when_their_account_arrives(spark):
+    df = feed(spark, [{"transaction_id": "a"}, {"transaction_id": "b", "account_id": 7, "amount": "2.50"}, {"transaction_id": "c", "account_id": 8},
+                      {"transaction_id": "d", "account_id": 7, "branch_id": None}])
+    work = new_run_dir(spark, "test_replay")
+    store = EpochStore(spark, f"{work}/store")
+    df.write.parquet(f"{work}/source")
+    calendar = default_calendar(spark)
+    jobs.ingest_stream(spark, f"{work}/source", accounts(spark), branches(spark), calendar, store, f"{work}/cp")
+    assert sorted(r.transaction_id for r in jobs.quarantined(store).collect()) == ["b", "c", "d"]
+    known = accounts(spark).unionByName(accounts(spark, [(7, 1, "Savings", True, None)]))
+    first = jobs.replay_quarantine(store, known, branches(spark), calendar).collect()
+    assert {r.transaction_id: r.loaded for r in first} == {"b": True, "c": False, "d": False}
+    again = jobs.replay_quarantine(store, known, branches(spark), calendar).collect()
+    assert {r.transaction_id: r.loaded for r in again} == {"c": False, "d": False}
+    fact = {r.transaction_id: r for r in jobs.ingested_fact(store).collect()}
+    assert set(fact) == {"a", "b"} and jobs.ingested_fact(store).count() == 2
+    given = df.where("transaction_id = 'b'").first()
+    assert (fact["b"].amount, fact["b"].execution_timestamp) == (given.amount, given.execution_timestamp)
