@@ -18,7 +18,7 @@ from strongroom.session import build_session
 def spark() -> SparkSession:
     session = build_session("local[4]", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strongroom-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strongroom-test-"))
     return session
 
 

@@ -8,13 +8,22 @@ import io
 
 import pytest
 
+from strongroom.operators import activity, balances, history, reports
 from strongroom.plans import quality
 from strongroom.plans import reports as jobs
+from strongroom.plans.common import Landing
+
+
+def _reported(report):
+    """A report before it is stored as a snapshot, so that its own plan is seen."""
+    return lambda spark, root: report(Landing(spark, root))
+
 
 JOBS = {
-    "daily_branch_activity": jobs.daily_branch_activity_job,
-    "transaction_anomalies": jobs.transaction_anomalies_job,
-    "rolling_balances": jobs.rolling_balances_job,
+    "daily_branch_activity": _reported(lambda land: reports.daily_branch_activity(land.feed, land.branches, land.calendar)),
+    "transaction_anomalies": _reported(lambda land: reports.transaction_anomalies(land.feed, land.accounts, land.customers)),
+    "rolling_balances": _reported(lambda land: balances.rolling_balances(land.feed, land.accounts, land.customers)),
+    "activity_before_transaction": _reported(lambda land: activity.activity_before_transaction(land.feed)),
     "salami_slicing_alerts": jobs.salami_slicing_alerts_job,
     "post_balances": jobs.post_balances_job,
     "account_monthly_statements": jobs.account_monthly_statements_job,
@@ -49,9 +58,29 @@ def test_salami_alerts_read_two_columns(spark, sf0001):
 
 
 def test_daily_activity_joins_dimensions_by_broadcast(spark, sf0001):
-    from strongroom.operators import reports
-    from strongroom.plans.common import Landing
-
     land = Landing(spark, sf0001)
     plan = _plan(reports.daily_branch_activity(land.feed, land.branches, land.calendar))
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("report", [
+    lambda land, feed: balances.rolling_balances(feed, land.accounts, land.customers),
+    lambda land, feed: reports.transaction_anomalies(feed, land.accounts, land.customers),
+    lambda land, feed: history.transactions_with_past_owner(
+        feed, history.account_versions(land.accounts, land.account_updates), land.customers)],
+    ids=["rolling_balances", "transaction_anomalies", "transactions_with_past_owner"])
+def test_the_busiest_account_is_split_where_it_meets_its_owner(spark, data_dir, report):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name, None) for name in low}
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        land = Landing(spark, f"{data_dir}/sf0.1")
+        df = report(land, land.feed.repartition(16))  # Spark splits a partition by the tasks that wrote its rows
+        df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
