@@ -31,3 +31,10 @@ def test_a_load_that_stopped_before_the_feed_never_judged_it(spark, monkeypatch)
     report = loading.quarantine_load(_batches(spark, feed(spark, [{}, {}])), default_calendar(spark), wh, "l1", tables=("dim_branches", "dim_customers"))
     assert {r.table_name for r in report.collect()} == {"dim_branches", "dim_customers", "dim_date"}
     assert "load-judged-dim_customers" in labels and "load-judged-transaction_feed" not in labels
+
+
+def test_a_load_stores_the_feed_once_before_the_fact(spark, monkeypatch):
+    labels, wh = _staged_labels(monkeypatch, loading), fresh_warehouse(spark, "test_once_stored")
+    loading.quarantine_load(_batches(spark, feed(spark, [{}, {}, {"account_id": 9}])), default_calendar(spark), wh, "l1")
+    assert wh.count("fact_transactions") == 2
+    assert not {"load-collapsed", "posted-feed"} & set(labels)
