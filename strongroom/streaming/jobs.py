@@ -11,23 +11,19 @@
 * ``late_tolerant_activity_stream`` closes each posting day after an allowed lateness, emits
   its totals once, and sets rows arriving after the close aside.
 
-Late tolerance reads what earlier epochs stored; epochs are in arrival order because the source
+Anomaly flags and late tolerance read what earlier epochs stored; epochs are in arrival order because the source
 delivers files oldest first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strongroom.functions.dates import wall_clock
+from strongroom.functions.dates import hour_start, wall_clock
 from strongroom.functions.ids import WHOLE_ROW_JSON
-from strongroom.operators.balances import first_copy
+from strongroom.operators.balances import first_copy, running_sum
 from strongroom.operators.quality import length_violation, money_overflow
 from strongroom.operators.reports import branch_day_rows, cash_flow_aggregates
 from strongroom.schemas import LANDING_SCHEMAS, MONEY, SUM_MONEY
@@ -105,31 +101,41 @@ FLAG_SCHEMA = T.StructType([
 ])
 
 
+ACCOUNT_TOTAL_SCHEMA = T.StructType([
+    T.StructField("account_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("total", SUM_MONEY),
+])
+
+
 def anomaly_flag_stream(spark: SparkSession, source_dir: str, store: EpochStore, checkpoint_dir: str,
                         factor: int = 3) -> None:
     """Flag rows whose amount is above ``factor`` times their account's mean over every row
     arrived up to the same instant (peers included); earlier flags never change.
 
-    The state store keeps count and total of every account, so a micro-batch touches only the
-    accounts that it delivers. Totals are whole cents, which Python adds up exactly.
+    Each epoch stores count and total of every account. Rows are added up per account and instant, and
+    the running sums go by hour, so the rows of a busy account spread over many tasks.
     """
-    def judge(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n_before, total_before = (state.get[0], int(state.get[1])) if state.exists else (0, 0)
-        rows = pd.concat(frames).sort_values("ingested_at", kind="stable")
-        cents = rows["cents"].to_numpy(object)
-        peers = rows["ingested_at"].searchsorted(rows["ingested_at"], side="right")
-        n, total = n_before + peers, total_before + cents.cumsum()[peers - 1]
-        state.update((int(n[-1]), str(total[-1])))
-        flagged = (cents * n.astype(object) > factor * total).astype(bool)
-        if flagged.any():
-            yield rows[flagged].drop(columns="cents").assign(
-                n_so_far=n[flagged], mean_so_far=[int(t) / 100 / int(k) for t, k in zip(total[flagged], n[flagged])])
-
-    arrived = feed_stream(spark, source_dir).where("account_id IS NOT NULL AND amount IS NOT NULL").select(
-        "transaction_id", "account_id", "amount", "ingested_at", (F.col("amount") * 100).cast("long").alias("cents"))
-    flags = arrived.groupBy("account_id").applyInPandasWithState(
-        judge, FLAG_SCHEMA, "n long, total string", "append", GroupStateTimeout.NoTimeout)
-    run_available(flags, lambda batch, epoch: store.write(batch, "flags", epoch), checkpoint_dir, "anomaly_flags")
+    def flag(batch: DataFrame, epoch: int) -> None:
+        rows = batch.where("account_id IS NOT NULL AND amount IS NOT NULL")
+        before = store.read_epoch("account_totals", ACCOUNT_TOTAL_SCHEMA, epoch - 1)
+        moments = staged(rows.groupBy("account_id", "ingested_at").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amount").cast(SUM_MONEY).alias("total"), F.max("amount").alias("largest")), "arrival-moments")
+        sums = moments
+        for value in ("n", "total"):
+            sums = running_sum(sums, ["account_id"], [F.col("ingested_at").asc_nulls_last()], value, f"{value}_here",
+                               F.coalesce(hour_start("ingested_at"), F.lit("9999-12-31 23:00:00").cast("timestamp_ntz")))
+        n = F.coalesce(F.col("before.n"), F.lit(0)) + F.col("sums.n_here").cast("long")
+        total = (F.coalesce(F.col("before.total"), F.lit(0)) + F.col("sums.total_here")).cast(SUM_MONEY)
+        reached = sums.alias("sums").join(before.alias("before"), "account_id", "left").select(
+            F.col("account_id").alias("_account"), F.col("ingested_at").alias("_moment"), "largest", n.alias("n_so_far"), total.alias("total"))
+        above = staged(reached.where(F.col("largest") * F.col("n_so_far") > factor * F.col("total")), "moments-above-mean")
+        store.write(rows.join(above, (F.col("account_id") == F.col("_account")) & F.col("ingested_at").eqNullSafe(F.col("_moment"))).where(
+            F.col("amount") * F.col("n_so_far") > factor * above["total"]).select(
+            "transaction_id", "account_id", "amount", "ingested_at", "n_so_far",
+            (above["total"].cast("double") / F.col("n_so_far")).alias("mean_so_far")), "flags", epoch)
+        store.write(before.unionByName(moments.select("account_id", "n", "total")).groupBy("account_id").agg(
+            F.sum("n").alias("n"), F.sum("total").cast(SUM_MONEY).alias("total")), "account_totals", epoch)
+
+    run_available(feed_stream(spark, source_dir), flag, checkpoint_dir, "anomaly_flags")
 
 
 def anomaly_flags(store: EpochStore) -> DataFrame:

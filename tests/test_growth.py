@@ -38,3 +38,17 @@ def test_a_load_stores_the_feed_once_before_the_fact(spark, monkeypatch):
     loading.quarantine_load(_batches(spark, feed(spark, [{}, {}, {"account_id": 9}])), default_calendar(spark), wh, "l1")
     assert wh.count("fact_transactions") == 2
     assert not {"load-collapsed", "posted-feed"} & set(labels)
+
+
+@pytest.mark.parametrize("hours", [0, 1])
+def test_flags_of_a_busy_account_need_no_group_in_python(spark, monkeypatch, hours):
+    def grouped(*args, **kwargs):
+        raise AssertionError("the rows of an account met in one task")
+    monkeypatch.setattr("pyspark.sql.pandas.group_ops.PandasGroupedOpsMixin.applyInPandasWithState", grouped)
+    rows = feed(spark, [{"amount": 1000 if i == 30 else 1, "ingested_at": T0 + dt.timedelta(hours=i * hours)} for i in range(40)])
+    work = new_run_dir(spark, "test_busy")
+    rows.write.parquet(f"{work}/source")
+    store = EpochStore(spark, f"{work}/store")
+    jobs.anomaly_flag_stream(spark, f"{work}/source", store, f"{work}/cp")
+    n, total = (31, 1030) if hours else (40, 1039)
+    assert [(r.n_so_far, r.mean_so_far) for r in jobs.anomaly_flags(store).collect()] == [(n, total / n)]
