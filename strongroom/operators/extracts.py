@@ -13,13 +13,14 @@ def transaction_detail(fact: DataFrame, accounts: DataFrame, customers: DataFram
     """Every transaction with the attributes of its account, owner, branch and day.
 
     Each row of ``fact`` gives one row; a key that is NULL or unknown leaves its columns NULL.
-    Owners are joined to accounts first, so the transactions are shuffled by account only once.
+    Owners are joined to accounts first, so the transactions are shuffled by account only once. There
+    they stream past a table of the accounts, so a task never sorts them.
     """
     owned = accounts.select("account_id", "account_type", "is_active", "customer_id").join(
         customers.select("customer_id", "full_name", "risk_tier"), "customer_id", "left")
     days = calendar.select("date_id", "full_date", "year", "quarter", "month", "is_weekend")
     places = branches.select("branch_id", "branch_code", "region", "city")
-    return fact.join(days, "date_id", "left").join(places, "branch_id", "left").join(owned, "account_id", "left").select(
+    return fact.join(days, "date_id", "left").join(places, "branch_id", "left").join(owned.hint("shuffle_hash"), "account_id", "left").select(
         "transaction_id", "transaction_type", "amount", signed_amount().cast("decimal(18,2)").alias("signed_amount"),
         "execution_timestamp", "date_id", "full_date", "year", "quarter", "month", "is_weekend",
         "account_id", "account_type", "is_active", "customer_id", "full_name", "risk_tier",

@@ -40,6 +40,17 @@ def test_a_load_stores_the_feed_once_before_the_fact(spark, monkeypatch):
     assert not {"load-collapsed", "posted-feed"} & set(labels)
 
 
+def test_the_extract_does_not_sort_transactions(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        wide = extracts.transaction_detail(feed(spark, [{}, {"account_id": None}]), accounts(spark), customers(spark), branches(spark), default_calendar(spark))
+        plan = wide._jdf.queryExecution().sparkPlan().toString()
+        assert wide.count() == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin [account_id" in plan
+
+
 @pytest.mark.parametrize("hours", [0, 1])
 def test_flags_of_a_busy_account_need_no_group_in_python(spark, monkeypatch, hours):
     def grouped(*args, **kwargs):
