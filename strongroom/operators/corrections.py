@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.money import signed_amount
 from strongroom.operators.balances import COPY_ORDER, SEQUENCE_BUCKET, running_sum
-from strongroom.session import staged
+from strongroom.session import repeated_hashes, staged
 from strongroom.sources.published import PublishedTables
 
 BALANCE = "post_transaction_balance"
@@ -28,21 +28,28 @@ def correct_transactions(tables: PublishedTables, deliveries: DataFrame) -> Data
 
     The balances of the accounts that lose, gain or keep a corrected transaction are posted anew; all
     others stay. Ledger and balances change in one step, and a second run finds nothing to correct.
+    Transactions of which all copies have the same 64-bit digest of their values are passed over early.
     Returns the corrected transactions with their values and balances before and after.
     """
     stored = tables.read("ledger")
-    last = deliveries.groupBy("transaction_id").agg(F.max(F.struct(*COPY_ORDER)).alias("last"))
-    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"last.{c}")) for c in COPY_ORDER if c != "ingested_at"])
-    found = staged(stored.join(last, "transaction_id").where(differs), "corrections")
+    values = [c for c in COPY_ORDER if c != "ingested_at"]
+    key = F.xxhash64("transaction_id")
+    versions = stored.select("transaction_id", *values).unionByName(deliveries.select("transaction_id", *values)).select(
+        key.alias("_hash"), F.xxhash64(*(part for c in values for part in (F.col(c), F.col(c).isNull()))).alias("values"))
+    several = repeated_hashes(versions, F.min("values") != F.max("values"))
+    last = deliveries.join(several, key == F.col("_hash"), "left_semi").groupBy("transaction_id").agg(F.max(F.struct(*COPY_ORDER)).alias("last"))
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"last.{c}")) for c in values])
+    found = staged(stored.join(several, key == F.col("_hash"), "left_semi").join(last, "transaction_id").where(differs), "corrections")
     old = found.select("transaction_id", *(F.col(c).alias(f"old_{c}") for c in _OLD), F.col(BALANCE).alias("old_balance"))
     fixed = found.select("transaction_id", *(F.col(f"last.{c}").alias(c) for c in COPY_ORDER), F.lit(None).cast(stored.schema[BALANCE].dataType).alias(BALANCE))
     if not found.isEmpty():
         touched = staged(found.select(F.explode(F.array("account_id", "last.account_id")).alias("touched")).distinct(), "corrected-accounts")
         ledger = stored.join(found.select("transaction_id"), "transaction_id", "left_anti").unionByName(fixed)
         same = F.col("account_id").eqNullSafe(F.col("touched"))
-        posted = staged(posted_by_sequence(staged(ledger.join(touched, same, "left_semi").drop(BALANCE), "rows-to-post")), "posted-anew")
-        tables.publish("corrections", {"ledger": [tables.write(posted.unionByName(ledger.join(touched, same, "left_anti").select(posted.columns)))]})
-        fixed = posted
+        anew = tables.write(posted_by_sequence(ledger.join(touched, same, "left_semi").drop(BALANCE)))
+        untouched = tables.write(ledger.join(touched, same, "left_anti"))
+        fixed = tables.spark.read.parquet(anew)
+        tables.publish("corrections", {"ledger": [anew, untouched]})
     return old.join(fixed, "transaction_id").select(
         "transaction_id", *(name for c in _OLD for name in (f"old_{c}", c)), "old_balance", BALANCE)
 

@@ -41,7 +41,7 @@ class PublishedTables:
         """Stores rows in a folder that no table has yet."""
         path = f"{self.root}/rows/{uuid.uuid4().hex}"
         writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
-        writer.parquet(path)
+        writer.parquet(path, compression="zstd")
         return path
 
     def publish(self, label: str, tables: dict[str, list[str]]) -> None:

@@ -40,6 +40,15 @@ def test_a_load_stores_the_feed_once_before_the_fact(spark, monkeypatch):
     assert not {"load-collapsed", "posted-feed"} & set(labels)
 
 
+def test_corrections_store_balances_once(spark, monkeypatch):
+    labels, tables = _staged_labels(monkeypatch, corrections), fresh_tables(spark, "corrections")
+    first = feed(spark, [{"transaction_id": "a"}, {"transaction_id": "b", "account_id": 2}])
+    tables.publish("start", {"ledger": [tables.write(corrections.posted_by_sequence(first))]})
+    later = feed(spark, [{"transaction_id": "a", "amount": None, "ingested_at": T0 + dt.timedelta(days=1)}])
+    assert corrections.correct_transactions(tables, first.unionByName(later)).count() == 1
+    assert tables.read("ledger").count() == 2 and not {"rows-to-post", "posted-anew"} & set(labels)
+
+
 def test_the_extract_does_not_sort_transactions(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
