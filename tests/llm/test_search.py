@@ -66,3 +66,24 @@ def test_repeated_documents_and_ties_go_by_id(spark):
     rows = search.top_documents(frame, frame.where("doc_id = 0").selectExpr("doc_id AS query_id", "text"), 6).orderBy("rank").collect()
     assert [row.doc_id for row in rows] == [None, 0, 3, 3, 6, 9]
     assert search.top_documents(frame.limit(0), frame.selectExpr("doc_id AS query_id", "text")).count() == 0
+
+
+def test_hits_of_a_query_do_not_grow_with_the_number_of_shards(spark, monkeypatch):
+    """Many files of documents in two invented languages; a column named kind is not read."""
+    monkeypatch.setattr(search, "HITS_OF_FEW_QUERIES", 0, raising=False)
+    stored, staged = {}, search.staged
+    monkeypatch.setattr(search, "staged", lambda frame, label: stored.setdefault(label, staged(frame, label)))
+    random.seed(2)
+    languages = ["cloud lamp grass river stone".split(), "nube flor campo calle sol".split()]
+    texts = [(i, " ".join(random.choices(languages[i % 2], k=12)), "note") for i in range(400)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, kind string").repartition(40)
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1000")
+    try:
+        found = search.top_documents(frame, frame.where("doc_id < 2").selectExpr("doc_id AS query_id", "text"), 5).collect()
+        hits = stored["search-hits"].count()
+    finally:
+        spark.conf.set(name, before)
+    assert len(found) == 10 and all(row.doc_id % 2 == row.query_id for row in found)
+    assert hits <= 2 * 5 * 16
